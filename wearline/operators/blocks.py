@@ -92,6 +92,7 @@ def build_block_index(df: DataFrame, keys: list[str], cfg: FleetConfig) -> Block
             "end_rows", F.sum("rows").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
         )
         .withColumn("start_rows", F.col("end_rows") - F.col("rows"))
+        .withColumn("prev_last", F.lag("block_last").over(ordered))
     )
     if lookback > 0:
         # A later block needs this one's tail while fewer than `lookback` rows
@@ -107,7 +108,7 @@ def build_block_index(df: DataFrame, keys: list[str], cfg: FleetConfig) -> Block
         )
     else:
         table = table.withColumn("_next", F.lit(None)).withColumn("reach", F.array().cast("array<bigint>"))
-    table = table.select(*keys, BLK, "rows", "block_last", "last_cycle", "reach")
+    table = table.select(*keys, BLK, "rows", "block_last", "prev_last", "last_cycle", "reach")
     sizes = table.agg(
         F.count(F.lit(1)).alias("blocks"),
         F.count_if(F.size("reach") > 0).alias("linked"),
