@@ -55,6 +55,8 @@ def merge_labels(spark: SparkSession, table: SnapshotTable, new: DataFrame, cfg:
     if not buckets:
         return table.current()[0]
     stored = table.read_buckets(buckets)
+    if stored is None:
+        return table.replace(label_readings(new.select(*READING_COLS), cfg), buckets)
     untouched = stored.join(engines, "engine_id", "left_anti")
     touched_old = stored.join(engines, "engine_id", "left_semi").select(*READING_COLS)
     relabelled = label_readings(touched_old.unionByName(new.select(*READING_COLS)), cfg)
@@ -84,9 +86,12 @@ def merge_features(
     engines, buckets = _touched(table, new)
     if not buckets:
         return table.current()[0]
-    untouched = table.read_buckets(buckets).join(engines, "engine_id", "left_anti")
     history = join_small(readings, engines, ["engine_id"], how="left_semi")
     fresh = rolling_features(history, cfg)
+    stored = table.read_buckets(buckets)
+    if stored is None:
+        return table.replace(fresh, buckets)
+    untouched = stored.join(engines, "engine_id", "left_anti")
     return table.replace(untouched.unionByName(fresh), buckets)
 
 

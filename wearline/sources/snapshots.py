@@ -31,7 +31,7 @@ class SnapshotTable:
 
     def _snapshots(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(f"version bigint, {BUCKET} int, path string").json(
+            return self.spark.read.schema(f"version bigint, {BUCKET} int, path string, tag bigint").json(
                 f"{self.root}/_snapshots"
             )
         except Exception:
@@ -40,37 +40,50 @@ class SnapshotTable:
     def current(self) -> tuple[int, dict[int, str]]:
         """The latest committed version and its bucket folders (bounded by
         the bucket count)."""
+        version, paths, _ = self._latest()
+        return version, paths
+
+    def tag(self) -> int | None:
+        """The tag of the latest commit, such as the last applied stream batch."""
+        return self._latest()[2]
+
+    def _latest(self) -> tuple[int, dict[int, str], int | None]:
         snaps = self._snapshots()
         if snaps is None:
-            return 0, {}
+            return 0, {}, None
         latest = snaps.agg(F.max("version")).first()[0]
         if latest is None:
-            return 0, {}
+            return 0, {}, None
         rows = snaps.where(F.col("version") == latest).collect()
-        return int(latest), {int(r[BUCKET]): r["path"] for r in rows}
+        tag = rows[0]["tag"] if rows else None
+        return int(latest), {int(r[BUCKET]): r["path"] for r in rows if r[BUCKET] is not None}, tag
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The current table (without the bucket column)."""
-        _, paths = self.current()
-        if not paths:
+        version, paths = self.current()
+        if version == 0:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"snapshot under {self.root} is empty and no schema was given")
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(*sorted(set(paths.values()))).drop(BUCKET)
 
-    def read_buckets(self, buckets: list[int]) -> DataFrame:
+    def read_buckets(self, buckets: list[int]) -> DataFrame | None:
         """The current rows of the given buckets only (others are not read)."""
         _, paths = self.current()
         chosen = sorted({paths[b] for b in buckets if b in paths})
         if not chosen:
-            return self.read().limit(0)
+            return None
         return self.spark.read.parquet(*chosen).drop(BUCKET)
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
 
-    def replace(self, rows: DataFrame, buckets: list[int] | None = None) -> int:
+    def replace(self, rows: DataFrame, buckets: list[int] | None = None, tag: int | None = None) -> int:
         """Make ``rows`` the full content of ``buckets`` (all buckets when
         None) and commit a new snapshot; returns the new version."""
         version, paths = self.current()
@@ -86,8 +99,8 @@ class SnapshotTable:
                 merged[b] = p
             else:
                 merged.pop(b, None)
-        snapshot = [(new_version, b, p) for b, p in sorted(merged.items())]
-        self.spark.createDataFrame(snapshot, f"version bigint, {BUCKET} int, path string").coalesce(1).write.mode(
+        snapshot = [(new_version, b, p, tag) for b, p in sorted(merged.items())] or [(new_version, None, None, tag)]
+        self.spark.createDataFrame(snapshot, f"version bigint, {BUCKET} int, path string, tag bigint").coalesce(1).write.mode(
             "append"
         ).json(f"{self.root}/_snapshots")
         return new_version
