@@ -183,3 +183,21 @@ def sensor_rul_correlation(spark: SparkSession, tables: str, cfg: FleetConfig =
     defined = (F.col("rows") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     r = F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))
     return per.select("sensor", F.col("rows").cast("bigint"), F.when(defined, r).cast("double").alias("correlation"))
+
+
+def cycle_block_balance(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """How each engine's readings spread over (engine, cycle block) work units.
+
+    One row per engine: its readings with a cycle, the blocks they fall in, the
+    largest block, and the blocks whose tails later frames need. A long engine
+    with one huge block means ``block_cycles`` is too wide for it.
+    """
+    from ..operators.blocks import build_block_index
+
+    index = build_block_index(read_readings(spark, tables), ["engine_id"], cfg)
+    return index.table.groupBy("engine_id").agg(
+        F.sum("rows").cast("bigint").alias("readings"),
+        F.count(F.lit(1)).cast("bigint").alias("blocks"),
+        F.max("rows").cast("bigint").alias("largest_block"),
+        F.count_if(F.size("reach") > 0).cast("bigint").alias("linked_blocks"),
+    )
