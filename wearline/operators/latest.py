@@ -2,10 +2,10 @@
 
 The latest window is what a scoring request summarises: an engine's last
 ``window`` readings (all of them if it has fewer), in cycle order with
-arrival time breaking ties. Its statistics follow the original request
-builder rather than the rolling features: NaN is skipped but infinities take
-part as numbers, there is no minimum count, and the std of a one-row window
-is 0.0.
+arrival time breaking ties. Its statistics differ from the rolling
+features on purpose, as a scoring request defines them: NaN is skipped but
+infinities take part as numbers, there is no minimum count, and the std of a
+one-row window is 0.0.
 
 Scale: the top-n is taken in two steps, first per ``(engine, cycle block)``
 and then per engine, so a long engine never sends all its readings to one

@@ -5,7 +5,7 @@ every sensor over a frame of the reading and up to ``window - 1`` readings
 before it, in cycle order (ties broken by a second order column). Frames count
 rows, not cycles, so gaps do not shrink them.
 
-Semantics kept from the original pandas job:
+Semantics:
 
 * NULL, NaN and +/-Infinity are missing; a statistic is missing until the
   frame holds ``min_periods`` non-missing values of that sensor.
