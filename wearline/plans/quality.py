@@ -201,3 +201,60 @@ def cycle_block_balance(spark: SparkSession, tables: str, cfg: FleetConfig = DEF
         F.max("rows").cast("bigint").alias("largest_block"),
         F.count_if(F.size("reach") > 0).cast("bigint").alias("linked_blocks"),
     )
+
+
+# Reference answer for cycle_gaps over a `readings` view.
+CYCLE_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT engine_id, cycle FROM readings WHERE engine_id IS NOT NULL AND cycle IS NOT NULL
+),
+p AS (
+  SELECT engine_id, cycle, coalesce(lag(cycle) OVER (PARTITION BY engine_id ORDER BY cycle), 0) AS prev FROM d
+)
+SELECT engine_id, CAST(prev AS BIGINT) AS after_cycle, cycle AS before_cycle,
+       CAST(cycle - prev - 1 AS BIGINT) AS missing_cycles
+FROM p WHERE cycle - prev > 1
+"""
+
+# Reference answer for engine_lifetime_histogram over a `readings` view.
+ENGINE_LIFETIME_HISTOGRAM_SQL = """
+WITH l AS (
+  SELECT engine_id, max(cycle) AS last_cycle FROM readings WHERE engine_id IS NOT NULL GROUP BY engine_id
+)
+SELECT CAST(floor(last_cycle / 25) * 25 AS BIGINT) AS bucket_start, count(*) AS engines,
+       min(last_cycle) AS min_life, max(last_cycle) AS max_life
+FROM l WHERE last_cycle IS NOT NULL GROUP BY 1
+"""
+
+
+def _dead_sensors_sql(sensors: tuple[str, ...] = DEFAULT.sensors) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE isfinite({s})) AS f_{s}" for s in sensors)
+    picks = " UNION ALL ".join(f"SELECT engine_id, '{s}' AS sensor, n AS rows FROM e WHERE f_{s} = 0" for s in sensors)
+    return f"""
+WITH e AS (
+  SELECT engine_id, count(*) AS n, {counts}
+  FROM readings WHERE engine_id IS NOT NULL AND cycle IS NOT NULL GROUP BY engine_id
+)
+{picks}
+"""
+
+
+# Reference answer for dead_sensors over a `readings` view.
+DEAD_SENSORS_SQL = _dead_sensors_sql()
+
+
+def _feature_coverage_sql() -> str:
+    from .preparation import BUILD_FEATURE_TABLE_SQL
+
+    return f"""
+WITH r AS (
+  SELECT engine_id, count(cycle) AS readings FROM readings WHERE engine_id IS NOT NULL GROUP BY engine_id
+),
+f AS (SELECT engine_id, count(*) AS n FROM ({BUILD_FEATURE_TABLE_SQL}) GROUP BY engine_id)
+SELECT r.engine_id, r.readings, coalesce(f.n, 0) AS feature_rows, r.readings - coalesce(f.n, 0) AS dropped
+FROM r LEFT JOIN f ON r.engine_id = f.engine_id
+"""
+
+
+# Reference answer for feature_coverage over a `readings` view.
+FEATURE_COVERAGE_SQL = _feature_coverage_sql()
