@@ -37,9 +37,3 @@ def sigmoid(z: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, 0.0 when the denominator is zero."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
-
-
-def null_safe_row_key(cols: list[str]) -> Column:
-    """A value equal for two rows exactly when all ``cols`` are equal, with
-    NULL matching NULL and NaN matching NaN (Spark's grouping equality)."""
-    return F.struct(*[F.col(c) for c in cols])

@@ -1,20 +1,21 @@
-"""Session-level helpers: where jobs may write, and size-checked broadcasts."""
+"""Session-level helpers: where jobs may write."""
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stage tables.
 
     Taken from ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder, which executors on other hosts could not
-    see.
+    ``SparkContext.setCheckpointDir``). A session that runs in one process and
+    has neither gets a new temporary folder. On a cluster it must be set, since
+    executors on other hosts could not see such a folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -22,6 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wearline-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a location every executor can reach"
@@ -41,9 +45,3 @@ def checkpoint_cut(df: DataFrame) -> DataFrame:
     lost executor recomputes from the checkpoint instead of the sources."""
     shared_dir(df.sparkSession)  # fail early with a clear message
     return df.checkpoint(eager=True)
-
-
-def bounded_broadcast(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its measured row count is within bound;
-    otherwise return it unchanged so the planner shuffles both sides."""
-    return F.broadcast(df) if rows <= max_rows else df
