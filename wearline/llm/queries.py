@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import job_dir
 from ..sources.tables import read_table
-from . import exact_dedup, mixing, near_dedup, packing, quality
+from . import exact_dedup, licenses, mixing, near_dedup, packing, quality, search, sharding, toxicity, url_trust
+
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +21,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that best match every hundredth one, itself included."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return search.top_k(docs, docs.filter("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"), k=10)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each text, and how many share it."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
@@ -36,3 +45,28 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, and whether it is accepted."""
     return quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document in a shuffled corpus of 8 shards."""
+    stored = sharding.write_shards(read_table(spark, folder, "documents"), job_dir(spark, "corpus/shards"), shards=8)
+    text = F.coalesce("doc.text", F.lit(""))
+    return stored.select(
+        "doc.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or by its host's links."""
+    return url_trust.judge_pages(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    return toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences each document names, and where."""
+    return licenses.scan(read_table(spark, folder, "documents"))
