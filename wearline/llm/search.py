@@ -21,7 +21,7 @@ from .tables import stage
 from .words import text_blocks, word_hashes, word_spans
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 BLOCK_DOCS = 128
 FIRST_SHARE = 8  # blocks read before the first pruning: one in so many
 QUERY_BLOCK = 20_000
