@@ -41,7 +41,7 @@ class FleetConfig:
     seed: int = 42
     c: float = 1.0
     max_iter: int = 2000
-    tol: float = 1e-10
+    tol: float = 1e-8
     threshold: float = 0.5
     model_version: str = DEFAULT_MODEL_VERSION
     sensors: tuple[str, ...] = field(default=SENSOR_COLS)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..config import FleetConfig
 
 BLK = "_blk"
-NO_CYCLE_BLOCK = -1
+NO_CYCLE_BLOCK = -(2**63)  # below the block of any cycle
 
 
 def block_of(cycle: Column, cfg: FleetConfig) -> Column:
@@ -48,8 +48,8 @@ class BlockIndex:
     broadcastable: bool
 
     def last_cycle_by_block(self) -> DataFrame:
-        """``(keys, _blk, last_cycle)``, plus one row per engine under block
-        -1 for readings whose cycle is NULL."""
+        """``(keys, _blk, last_cycle)``, plus one row per engine under
+        NO_CYCLE_BLOCK for readings whose cycle is NULL."""
         k = list(self.keys)
         per_block = self.table.select(*k, BLK, "last_cycle")
         per_engine = (

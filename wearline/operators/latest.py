@@ -80,9 +80,13 @@ def latest_window_features(
     keys: tuple[str, ...] = ("engine_id",),
     tie: str = "received_at",
 ) -> DataFrame:
-    """One row per engine with its latest-window statistic columns."""
+    """One row per engine with its latest-window statistic columns, which are
+    NULL for an engine whose readings all lack a cycle."""
     rows = last_n_cycles(readings, cfg.window, cfg, keys, tie)
-    return latest_window_stats(rows, cfg, keys)
+    without_cycles = (
+        readings.dropna(subset=list(keys)).groupBy(*keys).agg(F.max("cycle").alias("_last")).where("_last is null").drop("_last")
+    )
+    return latest_window_stats(rows, cfg, keys).unionByName(without_cycles, allowMissingColumns=True)
 
 
 def latest_window_array(readings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:

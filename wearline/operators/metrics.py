@@ -94,7 +94,7 @@ def rows_below(classes: DataFrame, distinct_scores: int, per_range: int = 200_00
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         cuts = sorted(set(classes.approxQuantile("score", probs, 1.0 / (4 * ranges))))
-        splits = [float("-inf")] + [c for c in cuts if c == c] + [float("inf")]
+        splits = [float("-inf")] + ([c for c in cuts if c == c] or [0.5]) + [float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(
             classes
         )
@@ -155,7 +155,7 @@ def approx_auc(scored: DataFrame, bins: int = 4000, label: str = LABEL, risk: st
     about ``n^2 / (bins * P * N)`` / 2 for n rows.
     """
     cuts = sorted(set(scored.approxQuantile(risk, [i / bins for i in range(1, bins)], 1.0 / (4 * bins))))
-    splits = [float("-inf")] + [c for c in cuts if c == c] + [float("inf")]
+    splits = [float("-inf")] + ([c for c in cuts if c == c] or [0.5]) + [float("inf")]
     y = F.col(label)
     per_range = (
         Bucketizer(splits=splits, inputCol=risk, outputCol="_range", handleInvalid="keep")

@@ -8,6 +8,7 @@ session's shared folder (or ``out_dir``) and return what they read back.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,22 @@ def feature_manifest(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAUL
     )
 
 
+def engine_lookup(spark: SparkSession, tables: str, ids: Sequence[int] | None = None, out_dir: str | None = None) -> DataFrame:
+    """All readings of the engines in ``ids``, unchanged and with repeats.
+
+    Requested ids without a reading are written to ``unknown_ids`` under the
+    job's folder. Without ``ids`` the ten smallest engine ids are looked up.
+    """
+    readings = read_readings(spark, tables)
+    if ids is None:
+        first = readings.select("engine_id").dropna().distinct().orderBy("engine_id").limit(10)
+        ids = [r["engine_id"] for r in first.collect()]
+    wanted = spark.createDataFrame([(i,) for i in {*ids} - {None}], "engine_id bigint")
+    folder = job_dir(spark, "engine_lookup", out_dir)
+    wanted.join(readings, "engine_id", "left_anti").write.parquet(f"{folder}/unknown_ids")
+    return readings.join(wanted, "engine_id", "left_semi")
+
+
 def feature_matrix(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Model input rows: the feature vector in manifest order and the label."""
     feats = feature_columns(read_readings(spark, tables), cfg)
@@ -209,7 +226,8 @@ agg AS (
   SELECT engine_id, count(*) AS n, {", ".join(aggs)}
   FROM ranked WHERE pos <= {cfg.window} GROUP BY engine_id
 )
-SELECT engine_id, [{", ".join(arr)}]::DOUBLE[] AS features FROM agg
+SELECT engine_id, [{", ".join(arr)}]::DOUBLE[] AS features
+FROM (SELECT DISTINCT engine_id FROM readings WHERE engine_id IS NOT NULL) LEFT JOIN agg USING (engine_id)
 """
 
 

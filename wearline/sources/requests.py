@@ -16,6 +16,7 @@ repeated map keys and cannot tell a number from a numeric string.
 from __future__ import annotations
 
 import json
+import math
 import re
 
 import pandas as pd
@@ -41,17 +42,24 @@ def _number(v) -> float | None:
     if isinstance(v, bool) or v is None:
         return None
     if isinstance(v, (int, float)):
-        return float(v)
+        try:
+            return float(v)
+        except OverflowError:  # infinite, as 1e400 is
+            return math.copysign(math.inf, v > 0 or -1)
     if isinstance(v, str) and _DECIMAL.match(v.strip()):
         return float(v)
     return None
 
 
 def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list | None]:
-    """(ok, engine_id, names, values) of one request body."""
+    """(ok, engine_id, names, values) of one request body.
+
+    No body raises: one nested too deeply, or with a name that is not valid
+    text, is malformed.
+    """
     try:
         obj = json.loads(body)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, RecursionError):
         return False, None, None, None
     if not isinstance(obj, dict):
         return False, None, None, None
@@ -64,7 +72,7 @@ def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list |
     names, values = [], []
     for k, v in feats.items():
         x = _number(v)
-        if x is None:
+        if x is None or any("\ud800" <= c <= "\udfff" for c in k):
             return False, None, None, None
         names.append(k)
         values.append(x)
@@ -73,8 +81,9 @@ def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list |
 
 @F.pandas_udf(PARSED_TYPE)
 def _decode(bodies: pd.Series) -> pd.DataFrame:
-    out = [decode_body(b) for b in bodies]
-    return pd.DataFrame(out, columns=["ok", "engine_id", "names", "values"]).astype({"engine_id": "Int64"})
+    ok, engine_ids, names, values = zip(*map(decode_body, bodies)) if len(bodies) else ((), (), (), ())
+    # As nullable integers from the start: a float would round ids above 2^53.
+    return pd.DataFrame({"ok": ok, "engine_id": pd.array(engine_ids, dtype="Int64"), "names": names, "values": values})
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

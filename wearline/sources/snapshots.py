@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import if_present
+
 BUCKET = "_bucket"
 
 
@@ -30,12 +32,8 @@ class SnapshotTable:
         self.buckets = buckets
 
     def _snapshots(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(f"version bigint, {BUCKET} int, path string, tag bigint").json(
-                f"{self.root}/_snapshots"
-            )
-        except Exception:
-            return None
+        reader = self.spark.read.schema(f"version bigint, {BUCKET} int, path string, tag bigint")
+        return if_present(lambda: reader.json(f"{self.root}/_snapshots"))
 
     def current(self) -> tuple[int, dict[int, str]]:
         """The latest committed version and its bucket folders (bounded by
@@ -106,8 +104,5 @@ class SnapshotTable:
         return new_version
 
     def _present_buckets(self, folder: str) -> set[int]:
-        try:
-            df = self.spark.read.parquet(folder)
-        except Exception:
-            return set()
+        df = self.spark.read.schema(f"{BUCKET} int").parquet(folder)
         return {int(r[0]) for r in df.select(BUCKET).distinct().collect()}

@@ -7,6 +7,9 @@ pushed into the Parquet scan by the optimizer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when its path does not exist yet. Any other failure,
+    such as storage that cannot be reached, is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor readings with the 27 columns in their fixed order and types."""
     df = read_table(spark, folder, "readings")

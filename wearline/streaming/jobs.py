@@ -32,7 +32,7 @@ from ..plans.deployed import score_latest
 from ..session import job_dir
 from ..sources.requests import parse_requests
 from ..sources.snapshots import BUCKET, SnapshotTable
-from ..sources.tables import READING_COLS, table_path
+from ..sources.tables import READING_COLS, if_present, table_path
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 READING_SCHEMA = ", ".join(
@@ -64,10 +64,8 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = if_present(lambda: spark.read.schema(schema).parquet(root))
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 # --- requests -----------------------------------------------------------------
