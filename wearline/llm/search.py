@@ -21,7 +21,7 @@ from .tables import stage
 from .words import text_blocks, word_hashes, word_spans
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 BLOCK_DOCS = 128
 FIRST_SHARE = 8  # blocks read before the first pruning: one in so many
 QUERY_BLOCK = 20_000
@@ -54,12 +54,14 @@ class Index:
         self.ids = ids[order]
         found = [found[i] for i in order]
         lengths = np.array([c.sum() for _, c in found], float)
-        doc = np.repeat(np.arange(len(found)), [len(t) for t, _ in found])
+        doc = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
         term = np.concatenate([t for t, _ in found])
-        tf = np.concatenate([c for _, c in found]).astype(float)
-        impact = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / max(mean_length, 1e-9)))
+        impact = np.concatenate([c for _, c in found]).astype(float)
+        del found  # the postings are most of a task's memory; hold them once
+        impact *= (K1 + 1) / (impact + (K1 * (1 - B + B * lengths / max(mean_length, 1e-9)))[doc])
         by_term = np.argsort(term, kind="stable")
-        term, self.doc, self.impact = term[by_term], doc[by_term].astype(np.int32), impact[by_term]
+        term, self.doc, self.impact = term[by_term], doc[by_term], impact[by_term]
+        del by_term, doc, impact
         block = self.doc // BLOCK_DOCS
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
@@ -136,8 +138,10 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     total, length, size = docs.agg(F.count("*"), F.avg(words), F.sum(F.octet_length("text"))).first()
     shards, blocks = math.ceil((size or 1) / SHARD_BYTES), math.ceil((queries.count() or 1) / QUERY_BLOCK)
     idf = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    # One row per query, no larger than its text, since every shard reads it.
     weighted = stage(
-        query_terms(queries).join(document_frequencies(docs), "term").select("query_id", "term", idf.alias("weight")), "query-terms"
+        query_terms(queries).join(document_frequencies(docs), "term").groupBy("query_id")
+        .agg(F.collect_list(F.struct("term", idf.alias("weight"))).alias("terms")), "query-terms",
     )
 
     def dealt(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
@@ -149,13 +153,11 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         found = []
         if len(index_rows) and len(query_rows):
             index = Index(index_rows["doc_id"].to_numpy(), index_rows["text"].combine_chunks(), length or 0.0)
-            owner = query_rows["query_id"].to_numpy()
-            order = np.argsort(owner, kind="stable")
-            terms, weights = query_rows["term"].to_numpy()[order], query_rows["weight"].to_numpy()[order]
-            ids, first = np.unique(owner[order], return_index=True)
-            for query, a, b in zip(ids, first, np.append(first[1:], len(owner))):
-                hits, scores = index.best(terms[a:b], weights[a:b], k)
-                found.append((np.full(len(hits), query), hits, scores))
+            for part in query_rows.to_batches():
+                for query, pairs in zip(part["query_id"].to_pylist(), part["terms"]):
+                    terms, weights = (pairs.values.field(i).to_numpy() for i in range(2))
+                    hits, scores = index.best(terms, weights, k)
+                    found.append((np.full(len(hits), query), hits, scores))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, int), np.empty(0, int), np.empty(0)]
         return pa.table(dict(zip(("query_id", "doc_id", "score"), columns)))
 
