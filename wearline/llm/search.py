@@ -71,7 +71,7 @@ class Index:
         self.highest = np.maximum.reduceat(self.impact, self.start) if len(term) else self.impact
         self.terms, self.first = np.unique(term[self.start], return_index=True)
         self.first = np.append(self.first, len(self.start))
-        self.blocks = -(-len(found) // BLOCK_DOCS)
+        self.blocks = -(-len(self.ids) // BLOCK_DOCS)
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents; equal scores by id."""
