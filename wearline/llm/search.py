@@ -137,12 +137,12 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0))
     total, length, size = docs.agg(F.count("*"), F.avg(words), F.sum(F.octet_length("text"))).first()
     shards, blocks = math.ceil((size or 1) / SHARD_BYTES), math.ceil((queries.count() or 1) / QUERY_BLOCK)
-    idf = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     # One row per query, no larger than its text, since every shard reads it.
-    weighted = stage(
+    pairs = (
         query_terms(queries).join(document_frequencies(docs), "term").groupBy("query_id")
-        .agg(F.collect_list(F.struct("term", idf.alias("weight"))).alias("terms")), "query-terms",
+        .agg(F.collect_list(F.struct("term", "n")).alias("pairs"))
     )
+    weighted = stage(pairs.select("query_id", F.col("pairs.term").alias("terms"), F.col("pairs.n").alias("found_in")), "query-terms")
 
     def dealt(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_count))).withColumn(
@@ -154,9 +154,9 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         if len(index_rows) and len(query_rows):
             index = Index(index_rows["doc_id"].to_numpy(), index_rows["text"].combine_chunks(), length or 0.0)
             for part in query_rows.to_batches():
-                for query, pairs in zip(part["query_id"].to_pylist(), part["terms"]):
-                    terms, weights = (pairs.values.field(i).to_numpy() for i in range(2))
-                    hits, scores = index.best(terms, weights, k)
+                for query, terms, found_in in zip(part["query_id"].to_pylist(), part["terms"], part["found_in"]):
+                    n = found_in.values.to_numpy()
+                    hits, scores = index.best(terms.values.to_numpy(), np.log1p((total - n + 0.5) / (n + 0.5)), k)
                     found.append((np.full(len(hits), query), hits, scores))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, int), np.empty(0, int), np.empty(0)]
         return pa.table(dict(zip(("query_id", "doc_id", "score"), columns)))
