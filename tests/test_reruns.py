@@ -7,11 +7,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from wearline.config import MEASURE_COLS
+from wearline.config import DEFAULT, MEASURE_COLS
 from wearline.operators.labels import label_readings
 from wearline.operators.latest import latest_window_features
-from wearline.plans import ingest, preparation
+from wearline.plans import incremental, ingest, preparation
+from wearline.sources import snapshots
 from wearline.sources.requests import parse_requests
 from wearline.sources.snapshots import SnapshotTable
 
@@ -37,9 +39,9 @@ def test_second_ingest_returns_nothing(spark, data_root):
 
 
 def test_only_a_missing_table_counts_as_empty(spark, scratch):
-    assert SnapshotTable(spark, f"{scratch}/none").current() == (0, {})
+    assert SnapshotTable(spark, f"{scratch}/none").read() is None
     with pytest.raises(Exception, match="nosuchstore"):
-        SnapshotTable(spark, "nosuchstore://host/table").current()
+        SnapshotTable(spark, "nosuchstore://host/table").read()
 
 
 def test_every_body_gives_one_row(spark):
@@ -76,3 +78,34 @@ def test_engine_lookup_reports_unknown_ids(spark, data_root, scratch):
     every = spark.read.parquet(f"{tables}/readings.parquet").where(f"engine_id = {known}")
     assert rows.exceptAll(every).count() == every.exceptAll(rows).count() == 0
     assert [r[0] for r in spark.read.parquet(f"{scratch}/unknown_ids").collect()] == [-7]
+
+
+def test_stopped_merge_leaves_table_and_merge_writes_touched_engines_only(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/labels")
+    table.replace(label_readings(readings(spark, [(1, 1), (1, 2), (2, 1), (None, 4)])))
+    before = sorted(map(str, table.read().collect()))
+    late = readings(spark, [(1, 5), (3, 1), (None, 6)])
+
+    @F.udf("bigint")
+    def fail(value):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        table.update(table.read().withColumn("rul", fail("rul")), late.select("engine_id"))
+    assert sorted(map(str, table.read().collect())) == before
+
+    incremental.merge_labels(table, late, DEFAULT)
+    found = sorted((r["engine_id"] or 0, r["cycle"], r["rul"]) for r in table.read().collect())
+    assert found == [(0, 4, None), (0, 6, None), (1, 1, 4), (1, 2, 3), (1, 5, 0), (2, 1, 0), (3, 1, 0)]
+    written = spark.read.parquet(f"{scratch}/labels/rows").where("_version = 2")
+    assert {r[0] for r in written.select("engine_id").collect()} == {1, 3, None}
+
+
+def test_compaction_keeps_rows_and_tag(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "COMPACT_AFTER", 2)
+    table = SnapshotTable(spark, f"{scratch}/rows")
+    for batch in range(4):
+        rows = spark.createDataFrame([(1, batch), (batch + 10, 0)], "engine_id bigint, value bigint")
+        table.update(rows, rows.select("engine_id"), tag=batch)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 3), (10, 0), (11, 0), (12, 0), (13, 0)]
+    assert table.tag() == 3

@@ -3,9 +3,9 @@
 Labels and features of an engine depend on its whole history: a new last
 cycle changes every earlier reading's RUL and label, and a late reading
 changes later frames. So a merge recomputes every engine that received rows,
-from all of its readings, and replaces exactly those engines' rows; other
-engines are left as stored. Tables are bucketed by engine and committed by
-snapshot, so a stopped merge leaves the previous table in place.
+from all of its readings, and writes exactly those engines' rows; other
+engines are left as stored. A merge counts once it is committed, so a stopped
+one leaves the previous table in place.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, FleetConfig
 from ..operators.labels import label_readings
 from ..operators.rolling import as_feature_array, rolling_features
-from ..session import job_dir
+from ..session import checkpoint_cut, job_dir
 from ..sources.joins import join_small
-from ..sources.snapshots import BUCKET, SnapshotTable
+from ..sources.snapshots import SnapshotTable
 from ..sources.tables import READING_COLS, read_readings
 
 DEFAULT_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -40,27 +40,18 @@ def _split_at(readings: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFra
     return readings.where(F.col("received_at") < at), readings.where(F.col("received_at") >= at)
 
 
-def _touched(table: SnapshotTable, new: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Engines with new rows, and the buckets they live in (bounded by the
-    bucket count)."""
-    engines = new.where(F.col("engine_id").isNotNull()).select("engine_id").distinct()
-    buckets = table.with_bucket(new).select(BUCKET).distinct().collect()
-    return engines, sorted(int(r[0]) for r in buckets)
+def _engines(new: DataFrame) -> DataFrame:
+    return new.select("engine_id").dropna().distinct()
 
 
-def merge_labels(spark: SparkSession, table: SnapshotTable, new: DataFrame, cfg: FleetConfig) -> int:
+def merge_labels(table: SnapshotTable, new: DataFrame, cfg: FleetConfig) -> None:
     """Relabel every engine with new rows from its stored and new readings;
     new rows without an engine are appended."""
-    engines, buckets = _touched(table, new)
-    if not buckets:
-        return table.current()[0]
-    stored = table.read_buckets(buckets)
-    if stored is None:
-        return table.replace(label_readings(new.select(*READING_COLS), cfg), buckets)
-    untouched = stored.join(engines, "engine_id", "left_anti")
-    touched_old = stored.join(engines, "engine_id", "left_semi").select(*READING_COLS)
-    relabelled = label_readings(touched_old.unionByName(new.select(*READING_COLS)), cfg)
-    return table.replace(untouched.unionByName(relabelled), buckets)
+    engines = checkpoint_cut(_engines(new))
+    rows, stored = new.select(*READING_COLS), table.read(engines)
+    if stored is not None:
+        rows = rows.unionByName(join_small(stored, engines, ["engine_id"], "left_semi").select(*READING_COLS))
+    table.update(label_readings(rows, cfg), engines)
 
 
 def relabel_on_new_cycles(
@@ -74,25 +65,15 @@ def relabel_on_new_cycles(
     before, after = _split_at(read_readings(spark, tables), cutoff)
     table = SnapshotTable(spark, f"{job_dir(spark, 'relabel_on_new_cycles', out_dir)}/labelled_h{cfg.horizon}")
     table.replace(label_readings(before, cfg))
-    merge_labels(spark, table, after, cfg)
+    merge_labels(table, after, cfg)
     return table.read()
 
 
-def merge_features(
-    spark: SparkSession, table: SnapshotTable, readings: DataFrame, new: DataFrame, cfg: FleetConfig
-) -> int:
+def merge_features(table: SnapshotTable, readings: DataFrame, new: DataFrame, cfg: FleetConfig) -> None:
     """Recompute the features of every engine with new rows from all of its
     readings, replacing only those engines' rows."""
-    engines, buckets = _touched(table, new)
-    if not buckets:
-        return table.current()[0]
-    history = join_small(readings, engines, ["engine_id"], how="left_semi")
-    fresh = rolling_features(history, cfg)
-    stored = table.read_buckets(buckets)
-    if stored is None:
-        return table.replace(fresh, buckets)
-    untouched = stored.join(engines, "engine_id", "left_anti")
-    return table.replace(untouched.unionByName(fresh), buckets)
+    engines = checkpoint_cut(_engines(new))
+    table.update(rolling_features(join_small(readings, engines, ["engine_id"], "left_semi"), cfg), engines)
 
 
 def upsert_feature_table(
@@ -107,5 +88,5 @@ def upsert_feature_table(
     before, after = _split_at(readings, cutoff)
     table = SnapshotTable(spark, f"{job_dir(spark, 'upsert_feature_table', out_dir)}/features_w{cfg.window}")
     table.replace(rolling_features(before, cfg))
-    merge_features(spark, table, readings.where(F.col("received_at").isNotNull()), after, cfg)
+    merge_features(table, readings.where(F.col("received_at").isNotNull()), after, cfg)
     return as_feature_array(table.read(), cfg, ["engine_id", "cycle", "rul", "will_fail_within_horizon"])

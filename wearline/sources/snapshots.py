@@ -1,108 +1,110 @@
-"""A stored table that is replaced bucket by bucket, all or nothing.
-
-Rows are hash-bucketed by engine. Each write puts the new buckets' files in
-a fresh version folder; a version becomes current only when its snapshot -
-one small JSON file listing the folder of every bucket - is committed. A run
-stopped before that commit leaves the previous snapshot current, so readers
-see the previous table or the new one, never a mix. Untouched buckets keep
-pointing at the folders they were written in and are never rewritten.
+"""A stored table whose keys are replaced one by one, all or nothing.
+
+Every commit writes only the rows it brings, and the keys whose earlier rows
+they replace, into folders of its own. The commit counts once its record, one
+small JSON file, is written; a run stopped before that leaves the previous
+table in place. A reader takes the rows of each key from its latest replacement
+on. After ``COMPACT_AFTER`` commits the current rows are written as one.
+
+Folders are bucketed by the first key column, so reading a few engines opens
+only their buckets. The number of buckets follows the table's size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import math
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
+from .joins import join_small
 from .tables import if_present
 
-BUCKET = "_bucket"
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+BUCKET, VERSION = "_bucket", "_version"
+ROWS_PER_BUCKET = 5_000_000
+COMPACT_AFTER = 30
+COMMIT = "version bigint, folder string, whole boolean, buckets bigint, tag bigint, columns string"
 
 
 class SnapshotTable:
-    """A bucketed Parquet table under ``root`` with atomic snapshot commits."""
+    """A table under ``root`` whose rows are replaced by ``keys``. One writer at
+    a time; readers are never disturbed."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "engine_id", buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...] = ("engine_id",)):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def _snapshots(self) -> DataFrame | None:
-        reader = self.spark.read.schema(f"version bigint, {BUCKET} int, path string, tag bigint")
-        return if_present(lambda: reader.json(f"{self.root}/_snapshots"))
+        self.keys = list(keys)
 
-    def current(self) -> tuple[int, dict[int, str]]:
-        """The latest committed version and its bucket folders (bounded by
-        the bucket count)."""
-        version, paths, _ = self._latest()
-        return version, paths
+    def _commits(self) -> list[Row]:
+        """Commits the current table consists of, oldest first."""
+        log = if_present(lambda: self.spark.read.schema(COMMIT).json(f"{self.root}/commits"))
+        if log is None:
+            return []
+        base = log.where("whole").agg(F.max("version")).first()[0] or 0
+        return log.where(F.col("version") >= base).orderBy("version").collect()
 
     def tag(self) -> int | None:
         """The tag of the latest commit, such as the last applied stream batch."""
-        return self._latest()[2]
-
-    def _latest(self) -> tuple[int, dict[int, str], int | None]:
-        snaps = self._snapshots()
-        if snaps is None:
-            return 0, {}, None
-        latest = snaps.agg(F.max("version")).first()[0]
-        if latest is None:
-            return 0, {}, None
-        rows = snaps.where(F.col("version") == latest).collect()
-        tag = rows[0]["tag"] if rows else None
-        return int(latest), {int(r[BUCKET]): r["path"] for r in rows if r[BUCKET] is not None}, tag
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The current table (without the bucket column)."""
-        version, paths = self.current()
-        if version == 0:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"snapshot under {self.root} is empty and no schema was given")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(*sorted(set(paths.values()))).drop(BUCKET)
-
-    def read_buckets(self, buckets: list[int]) -> DataFrame | None:
-        """The current rows of the given buckets only (others are not read)."""
-        _, paths = self.current()
-        chosen = sorted({paths[b] for b in buckets if b in paths})
-        if not chosen:
+        commits = self._commits()
+        return commits[-1]["tag"] if commits else None
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).cast("int")
+
+    def _load(self, part: str, commits: list[Row], columns: StructType) -> DataFrame:
+        schema = StructType([*columns.fields]).add(VERSION, LongType()).add(BUCKET, IntegerType())
+        base = f"{self.root}/{part}"
+        paths = [f"{base}/commit={c['folder']}" for c in commits]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+    def read(self, engines: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, or None before the first commit. With ``engines``
+        only the buckets that hold their first key column are read; these hold
+        other engines too."""
+        commits = self._commits()
+        if not commits:
             return None
-        return self.spark.read.parquet(*chosen).drop(BUCKET)
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
-
-    def replace(self, rows: DataFrame, buckets: list[int] | None = None, tag: int | None = None) -> int:
-        """Make ``rows`` the full content of ``buckets`` (all buckets when
-        None) and commit a new snapshot; returns the new version."""
-        version, paths = self.current()
-        new_version = version + 1
-        folder = f"{self.root}/v{new_version}"
-        self.with_bucket(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-        targets = range(self.buckets) if buckets is None else buckets
-        written = {b: f"{folder}/{BUCKET}={b}" for b in targets}
-        present = self._present_buckets(folder)
-        merged = dict(paths)
-        for b, p in written.items():
-            if b in present:
-                merged[b] = p
-            else:
-                merged.pop(b, None)
-        snapshot = [(new_version, b, p, tag) for b, p in sorted(merged.items())] or [(new_version, None, None, tag)]
-        self.spark.createDataFrame(snapshot, f"version bigint, {BUCKET} int, path string, tag bigint").coalesce(1).write.mode(
-            "append"
-        ).json(f"{self.root}/_snapshots")
-        return new_version
-
-    def _present_buckets(self, folder: str) -> set[int]:
-        df = self.spark.read.schema(f"{BUCKET} int").parquet(folder)
-        return {int(r[0]) for r in df.select(BUCKET).distinct().collect()}
+        columns = StructType.fromJson(json.loads(commits[-1]["columns"]))
+        rows = self._load("rows", commits, columns)
+        # Bucket counts only change when the whole table is written.
+        chosen = F.lit(True)
+        if engines is not None:
+            found = engines.select(self._bucket(commits[-1]["buckets"])).distinct().collect()
+            chosen = F.col(BUCKET).isin([r[0] for r in found])
+        rows = rows.where(chosen)
+        later = [c for c in commits if not c["whole"]]
+        if later:
+            keys = StructType([columns[k] for k in self.keys])
+            latest = self._load("keys", later, keys).where(chosen).groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
+            rows = join_small(rows, latest, self.keys, "left").where(F.col("_latest").isNull() | (F.col(VERSION) >= F.col("_latest")))
+        return rows.select(*columns.names)
+
+    def replace(self, rows: DataFrame, tag: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, None, True, max(1, math.ceil(rows.count() / ROWS_PER_BUCKET)), tag)
+
+    def update(self, rows: DataFrame, replaced: DataFrame | None = None, tag: int | None = None) -> None:
+        """Add ``rows``; earlier rows with a key in ``replaced`` go."""
+        commits = self._commits()
+        if not commits:
+            self.replace(rows, tag)
+            return
+        self._commit(rows, replaced, False, commits[-1]["buckets"], tag)
+        if len(commits) >= COMPACT_AFTER:
+            self.replace(self.read(), tag)
+
+    def _commit(self, rows: DataFrame, replaced: DataFrame | None, whole: bool, buckets: int, tag: int | None) -> None:
+        commits = self._commits()
+        version = commits[-1]["version"] + 1 if commits else 1
+        folder = uuid.uuid4().hex
+        if replaced is None:
+            replaced = rows.select(*self.keys).limit(0)
+        for part, df in (("rows", rows), ("keys", replaced.select(*self.keys))):
+            # Rebalancing gives a bucket few files and splits one that is large.
+            placed = df.withColumn(VERSION, F.lit(version).cast("bigint")).withColumn(BUCKET, self._bucket(buckets))
+            placed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.root}/{part}/commit={folder}")
+        record = [(version, folder, whole, buckets, tag, rows.schema.json())]
+        self.spark.createDataFrame(record, COMMIT).coalesce(1).write.mode("append").json(f"{self.root}/commits")

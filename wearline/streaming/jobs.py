@@ -7,11 +7,10 @@ a stop and restart neither loses nor repeats a row's output:
 
 * request scoring writes each micro-batch into its own ``batch_id`` folder,
   overwritten if the batch is replayed;
-* reading ingestion anti-joins each batch against the rows of all earlier
-  batches and writes the new distinct rows the same way;
-* per-engine state (the latest window, or a reading history) lives in
-  snapshot tables whose commits carry the batch id, so a replayed batch that
-  was already committed is skipped.
+* readings and per-engine state (clean readings, the latest window, features)
+  live in snapshot tables. A batch reads only the buckets of its engines and
+  writes only rows that are new or changed; commits carry the batch id, so a
+  replayed batch that was already committed is skipped.
 
 Per-engine state is bounded: the latest window keeps at most ``window`` rows
 per engine; the rolling stream recomputes only the frames at or after the
@@ -25,13 +24,14 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_MODEL_VERSION, FleetConfig
 from ..operators.deployed import LinearModel, load_deployed
-from ..operators.latest import last_n_cycles, latest_window_stats
+from ..operators.latest import last_n_cycles, latest_window_features
 from ..operators.requests import score_parsed
 from ..operators.rolling import as_feature_array, rolling_features
 from ..plans.deployed import score_latest
-from ..session import job_dir
+from ..session import checkpoint_cut, job_dir
+from ..sources.joins import join_small
 from ..sources.requests import parse_requests
-from ..sources.snapshots import BUCKET, SnapshotTable
+from ..sources.snapshots import SnapshotTable
 from ..sources.tables import READING_COLS, if_present, table_path
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
@@ -68,6 +68,18 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if found is None else found
 
 
+def _applied(table: SnapshotTable, batch_id: int) -> bool:
+    """Whether a replayed batch was already committed."""
+    tag = table.tag()
+    return tag is not None and tag >= batch_id
+
+
+def _current(table: SnapshotTable, schema: str) -> DataFrame:
+    """The table's rows; none before its first commit."""
+    found = table.read()
+    return table.spark.createDataFrame([], schema) if found is None else found
+
+
 # --- requests -----------------------------------------------------------------
 
 
@@ -109,18 +121,22 @@ def score_request_stream(
 # --- clean reading ingestion ------------------------------------------------------
 
 
-def run_reading_ingest(spark: SparkSession, source: DataFrame, folder: str) -> None:
-    """Append each distinct reading once to ``clean``, however late a repeat arrives."""
-    root = f"{folder}/clean"
+def run_reading_ingest(spark: SparkSession, source: DataFrame, folder: str) -> SnapshotTable:
+    """Append each distinct reading once to ``clean``, however late a repeat
+    arrives. A batch is compared with the buckets of its own engines only."""
+    clean = SnapshotTable(spark, f"{folder}/clean")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates()
-        earlier = _read_batches(spark, root, READING_SCHEMA + ", batch_id bigint").where(F.col("batch_id") < batch_id)
-        seen = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in READING_COLS])
-        cond = [fresh[c].eqNullSafe(seen[f"_e_{c}"]) for c in READING_COLS]
-        fresh.join(seen, cond, "left_anti").write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        if _applied(clean, batch_id):
+            return
+        fresh, stored = batch.dropDuplicates(), clean.read(batch.select("engine_id"))
+        if stored is not None:
+            seen = stored.select(*[F.col(c).alias(f"_e_{c}") for c in READING_COLS])
+            fresh = fresh.join(seen, [fresh[c].eqNullSafe(seen[f"_e_{c}"]) for c in READING_COLS], "left_anti")
+        clean.update(fresh, tag=batch_id)
 
     _run(source, sink, f"{folder}/_checkpoint")
+    return clean
 
 
 def reading_ingest_stream(
@@ -128,8 +144,8 @@ def reading_ingest_stream(
 ) -> DataFrame:
     """Readings ingested continuously into a table without exact repeats."""
     folder = job_dir(spark, "reading_ingest_stream", out_dir)
-    run_reading_ingest(spark, stream_table(spark, tables, "readings", READING_SCHEMA, max_files), folder)
-    return _read_batches(spark, f"{folder}/clean", READING_SCHEMA).select(*READING_COLS)
+    clean = run_reading_ingest(spark, stream_table(spark, tables, "readings", READING_SCHEMA, max_files), folder)
+    return _current(clean, READING_SCHEMA)
 
 
 # --- latest window per engine ----------------------------------------------------
@@ -138,34 +154,21 @@ def reading_ingest_stream(
 WINDOW_ROW = "struct<" + ", ".join(f.replace(" ", ":", 1) for f in READING_SCHEMA.split(", ")) + ">"
 
 
-def merge_latest(
-    spark: SparkSession, state: SnapshotTable, batch: DataFrame, batch_id: int, cfg: FleetConfig, model: LinearModel | None
-) -> None:
-    """Fold a batch of readings into each touched engine's latest window."""
-    applied = state.tag()
-    if applied is not None and applied >= batch_id:
-        return
-    new = batch.where(F.col("engine_id").isNotNull() & F.col("cycle").isNotNull()).select(*READING_COLS)
-    buckets = sorted(int(r[0]) for r in state.with_bucket(new).select(BUCKET).distinct().collect())
-    if not buckets:
-        state.replace(spark.createDataFrame([], _state_schema(model)), [], tag=batch_id)
+def merge_latest(state: SnapshotTable, batch: DataFrame, batch_id: int, cfg: FleetConfig, model: LinearModel | None) -> None:
+    """Fold a batch of readings into each touched engine's latest window. An
+    engine without any cycle has no window rows and NULL statistics."""
+    if _applied(state, batch_id):
         return
-    engines = new.select("engine_id").distinct()
-    stored = state.read_buckets(buckets)
-    if stored is None:
-        rows = new
-        untouched = None
-    else:
-        kept = stored.join(engines, "engine_id", "left_semi")
-        rows = kept.select(F.explode("window_rows").alias("r")).select("r.*").unionByName(new)
-        untouched = stored.join(engines, "engine_id", "left_anti")
-    window = last_n_cycles(rows, cfg.window, cfg).drop("position")
+    rows = batch.where(F.col("engine_id").isNotNull()).select(*READING_COLS)
+    engines = checkpoint_cut(rows.select("engine_id").distinct())
+    stored = state.read(engines)
+    if stored is not None:
+        kept = join_small(stored, engines, ["engine_id"], "left_semi")
+        rows = rows.unionByName(kept.select(F.explode("window_rows").alias("r")).select("r.*"))
+    window = last_n_cycles(rows, cfg.window, cfg)
     packed = window.groupBy("engine_id").agg(F.collect_list(F.struct(*READING_COLS)).alias("window_rows"))
-    stats = latest_window_stats(window, cfg)
-    fresh = packed.join(stats, "engine_id")
-    fresh = _with_outputs(fresh, cfg, model)
-    out = fresh if untouched is None else untouched.unionByName(fresh)
-    state.replace(out, buckets, tag=batch_id)
+    fresh = latest_window_features(rows, cfg).join(packed, "engine_id", "left")
+    state.update(_with_outputs(fresh, cfg, model), engines, tag=batch_id)
 
 
 def _state_schema(model: LinearModel | None) -> str:
@@ -192,7 +195,7 @@ def run_latest_window(
     state = SnapshotTable(spark, f"{folder}/latest")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, state, batch, batch_id, cfg, model)
+        merge_latest(state, batch, batch_id, cfg, model)
 
     _run(source, sink, f"{folder}/_checkpoint")
     return state
@@ -204,7 +207,7 @@ def latest_window_stream(
     """Every engine's latest-window statistics kept current as readings arrive."""
     folder = job_dir(spark, "latest_window_stream", out_dir)
     state = run_latest_window(spark, stream_table(spark, tables, "readings", READING_SCHEMA, max_files), folder, cfg)
-    return state.read(_state_schema(None)).select("engine_id", "features")
+    return _current(state, _state_schema(None)).select("engine_id", "features")
 
 
 def fleet_risk_stream(
@@ -221,7 +224,7 @@ def fleet_risk_stream(
     state = run_latest_window(
         spark, stream_table(spark, tables, "readings", READING_SCHEMA, max_files), folder, cfg, model
     )
-    return state.read(_state_schema(model)).select(
+    return _current(state, _state_schema(model)).select(
         "engine_id", "status", "horizon_cycles", "failure_risk", "will_fail_within_horizon", "model_version"
     )
 
@@ -230,40 +233,31 @@ def fleet_risk_stream(
 
 
 def merge_rolling(
-    spark: SparkSession, history: SnapshotTable, features: SnapshotTable, batch: DataFrame, batch_id: int, cfg: FleetConfig
+    history: SnapshotTable, features: SnapshotTable, batch: DataFrame, batch_id: int, cfg: FleetConfig
 ) -> None:
-    """Add a batch to the reading history and revise the feature rows whose
-    frames it changes: for each touched engine, rows from its earliest new
+    """Append a batch to the reading history and revise the feature rows whose
+    frames it may change: for each touched engine, rows from its earliest new
     cycle on, recomputed with ``window - 1`` earlier rows as context."""
     new = batch.where(F.col("engine_id").isNotNull() & F.col("cycle").isNotNull()).select(*READING_COLS)
-    buckets = sorted(int(r[0]) for r in history.with_bucket(new).select(BUCKET).distinct().collect())
-    feature_cols = ["engine_id", "cycle", "received_at", *cfg.feature_names()]
-    first_new = new.groupBy("engine_id").agg(F.min("cycle").alias("_from"))
-    stored = history.read_buckets(buckets) if buckets else None
-    if features.tag() is None or features.tag() < batch_id:
-        if stored is None:
-            region, context = new, None
-        else:
-            old = stored.join(first_new, "engine_id")
+    if not _applied(features, batch_id):
+        first_new = checkpoint_cut(new.groupBy("engine_id").agg(F.min("cycle").alias("_from")))
+        stored = history.read(first_new)
+        region = rows = new
+        if stored is not None:
+            old = join_small(stored, first_new, ["engine_id"])
             region = old.where(F.col("cycle") >= F.col("_from")).select(*READING_COLS).unionByName(new)
-            context = last_n_cycles(old.where(F.col("cycle") < F.col("_from")).select(*READING_COLS), cfg.window - 1, cfg).drop("position")
-        rows = region if context is None else region.unionByName(context)
-        fresh = (
-            rolling_features(rows, cfg, carry=("received_at",), with_labels=False)
-            .join(first_new, "engine_id")
-            .where(F.col("cycle") >= F.col("_from"))
-            .select(*feature_cols)
+            before = old.where(F.col("cycle") < F.col("_from")).select(*READING_COLS)
+            rows = region.unionByName(last_n_cycles(before, cfg.window - 1, cfg).drop("position"))
+        fresh = join_small(
+            rolling_features(rows, cfg, carry=("received_at",), with_labels=False), first_new, ["engine_id"]
+        ).where(F.col("cycle") >= F.col("_from"))
+        features.update(
+            fresh.select("engine_id", "cycle", "received_at", *cfg.feature_names()),
+            region.select("engine_id", "cycle").distinct(),
+            tag=batch_id,
         )
-        kept_feats = features.read_buckets(buckets) if buckets and features.current()[0] else None
-        if kept_feats is not None:
-            kept_feats = kept_feats.join(first_new, "engine_id", "left").where(
-                F.col("_from").isNull() | (F.col("cycle") < F.col("_from"))
-            ).select(*feature_cols)
-            fresh = kept_feats.unionByName(fresh)
-        features.replace(fresh, buckets, tag=batch_id)
-    if history.tag() is None or history.tag() < batch_id:
-        merged = new if stored is None else stored.unionByName(new)
-        history.replace(merged, buckets, tag=batch_id)
+    if not _applied(history, batch_id):
+        history.update(new, tag=batch_id)
 
 
 def rolling_feature_stream(
@@ -272,13 +266,13 @@ def rolling_feature_stream(
     """Trailing-window features of every reading, revised as late rows arrive."""
     folder = job_dir(spark, "rolling_feature_stream", out_dir)
     history = SnapshotTable(spark, f"{folder}/history")
-    features = SnapshotTable(spark, f"{folder}/features")
+    features = SnapshotTable(spark, f"{folder}/features", keys=("engine_id", "cycle"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_rolling(spark, history, features, batch, batch_id, cfg)
+        merge_rolling(history, features, batch, batch_id, cfg)
 
     _run(stream_table(spark, tables, "readings", READING_SCHEMA, max_files), sink, f"{folder}/_checkpoint")
     schema = "engine_id bigint, cycle bigint, received_at timestamp, " + ", ".join(
         f"{n} double" for n in cfg.feature_names()
     )
-    return as_feature_array(features.read(schema), cfg, ["engine_id", "cycle", "received_at"])
+    return as_feature_array(_current(features, schema), cfg, ["engine_id", "cycle", "received_at"])
