@@ -6,10 +6,12 @@ import io
 import zipfile
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from wearline.operators.deployed import LinearModel
 from wearline.operators.requests import missing_check, ordered_vector, score_parsed, strict_check
+from wearline.sources import archives
 from wearline.sources.archives import archive_lines, archive_members, distinct_archives
 from wearline.sources.requests import decode_body, parse_requests
 from wearline.sources.text import parse_lines, width_report
@@ -48,6 +50,23 @@ def test_text_rules(spark):
     assert widths == {"a.txt": (26, "ok", 1), "wide.txt": (28, "wide", 0), "narrow.txt": (25, "too_narrow", 0)}
 
 
+def test_large_identifiers_in_text_stay_exact(spark):
+    keys = ["9007199254740993 1 ", "9223372036854775807 2 ", "9223372036854775808 3 ", "1e3 4.0 ", "1e-30 5 "]
+    lines = _lines(spark, {"a.txt": [ROW.replace("1 1 ", key, 1) for key in keys]})
+    parsed, rejects = parse_lines(lines, ["source_file"])
+    assert {r["cycle"]: r["engine_id"] for r in parsed.collect()} == {1: 2**53 + 1, 2: 2**63 - 1, 4: 1000}
+    assert {(r["line_no"], r["reason"]) for r in rejects.collect()} == {(3, "bad_key"), (5, "bad_key")}
+
+
+def test_archive_lines_number_on_across_frames():
+    text = "".join(f"{i}\r\n" for i in range(archives.LINES_PER_FRAME)) + "\x85\n\nlast"
+    row = pd.DataFrame({"archive_path": ["a"], "modification_time": [None], "content": [_zip({"train_1.txt": text})]})
+    frames = list(archives._lines(iter([row])))
+    assert [len(f) for f in frames] == [archives.LINES_PER_FRAME, 3]
+    assert list(frames[1]["line"]) == ["\x85", "", "last"]
+    assert frames[1]["line_no"].iloc[0] == archives.LINES_PER_FRAME + 1
+
+
 def _zip(members: dict[str, str]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from wearline.config import DEFAULT, MEASURE_COLS
 from wearline.operators.labels import label_readings
 from wearline.operators.latest import latest_window_features
-from wearline.plans import incremental, ingest, preparation
+from wearline.plans import incremental, ingest, preparation, requests
 from wearline.sources import snapshots
+from wearline.sources.joins import join_small
 from wearline.sources.requests import parse_requests
 from wearline.sources.snapshots import SnapshotTable
 
@@ -109,3 +110,33 @@ def test_compaction_keeps_rows_and_tag(spark, scratch, monkeypatch):
         table.update(rows, rows.select("engine_id"), tag=batch)
     assert sorted(map(tuple, table.read().collect())) == [(1, 3), (10, 0), (11, 0), (12, 0), (13, 0)]
     assert table.tag() == 3
+
+
+def test_saved_manifest_decides(spark, scratch):
+    """Columns and payloads are compared with the saved names, not with the
+    configuration they were made from."""
+    tables = f"{scratch}/tables"
+    readings(spark, [(1, c) for c in range(12)] + [(2, None)]).write.parquet(f"{tables}/readings.parquet")
+    names = [r["feature"] for r in preparation.feature_manifest(spark, tables).orderBy("position").collect()]
+    assert names == DEFAULT.feature_names()
+
+    preparation.write_manifest(spark, names[::-1], f"{scratch}/reversed")
+    row = preparation.feature_matrix(spark, tables, manifest_at=f"{scratch}/reversed").first()
+    assert row["features"][:4] == [1.0, 1.0, 0.0, 1.0]
+    assert requests.export_engine_payloads(spark, tables, manifest_at=f"{scratch}/reversed").count() == 2
+
+    preparation.write_manifest(spark, [*names, "oil_mean_w30"], f"{scratch}/other")
+    with pytest.raises(ValueError, match="oil_mean_w30"):
+        preparation.feature_matrix(spark, tables, manifest_at=f"{scratch}/other")
+    assert requests.export_engine_payloads(spark, tables, out_dir=f"{scratch}/out", manifest_at=f"{scratch}/other").count() == 0
+    rejected = spark.read.parquet(f"{scratch}/out/rejected").collect()
+    assert [r["missing"] for r in rejected] == [["oil_mean_w30"]] * 2
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    big = readings(spark, [(1, c) for c in range(50)] + [(2, 1), (None, 3), (4, None)])
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (9, "c")], "engine_id bigint, side string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        for column in (None, "cycle"):
+            salted = join_small(big, small, ["engine_id"], how, column, max_rows=0)
+            assert sorted(map(str, salted.collect())) == sorted(map(str, join_small(big, small, ["engine_id"], how).collect()))

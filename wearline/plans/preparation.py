@@ -107,16 +107,16 @@ def feature_summary(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT
     )
 
 
-def feature_manifest(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """The model input names in their fixed order, with 1-based positions.
-
-    The names depend only on the window and the sensors, so the result comes
-    from the configuration; the tables folder is accepted for a uniform
-    signature.
-    """
-    names = cfg.feature_names()
-    return spark.createDataFrame(
-        [(i + 1, n) for i, n in enumerate(names)], "position bigint, feature string"
+def feature_manifest(
+    spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """The model input names in their fixed order, with 1-based positions, as
+    saved beside the feature table this job writes."""
+    folder = job_dir(spark, "feature_manifest", out_dir)
+    _, manifest_at = write_feature_table(spark, feature_columns(read_readings(spark, tables), cfg), folder, cfg)
+    saved = spark.read.schema("features array<string>").json(manifest_at)
+    return saved.select(F.posexplode("features").alias("position", "feature")).select(
+        (F.col("position") + 1).cast("bigint").alias("position"), "feature"
     )
 
 
@@ -136,10 +136,16 @@ def engine_lookup(spark: SparkSession, tables: str, ids: Sequence[int] | None =
     return readings.join(wanted, "engine_id", "left_semi")
 
 
-def feature_matrix(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
-    """Model input rows: the feature vector in manifest order and the label."""
+def feature_matrix(
+    spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT, manifest_at: str | None = None
+) -> DataFrame:
+    """Model input rows: the feature vector in manifest order and the label.
+
+    The manifest saved at ``manifest_at`` is followed, such as that of an
+    earlier model; one that names an absent column is an error.
+    """
     feats = feature_columns(read_readings(spark, tables), cfg)
-    names = cfg.feature_names()
+    names = read_manifest(spark, manifest_at) if manifest_at else cfg.feature_names()
     absent = [n for n in names if n not in feats.columns]
     if absent:
         raise ValueError(f"manifest names columns absent from the feature table: {absent[:10]}")

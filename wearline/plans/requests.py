@@ -18,7 +18,9 @@ from ..operators.latest import latest_window_features
 from ..operators.requests import missing_check, ordered_vector, score_parsed, strict_check
 from ..session import checkpoint_cut, job_dir
 from ..sources import requests as R
+from ..sources.joins import join_small
 from ..sources.tables import read_model_weights, read_readings, read_requests
+from .preparation import read_manifest
 
 
 def _manifest(spark: SparkSession, tables: str, model_version: str) -> list[str]:
@@ -124,20 +126,27 @@ def payload_body(payloads: DataFrame) -> DataFrame:
 
 
 def export_engine_payloads(
-    spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT, out_dir: str | None = None
+    spark: SparkSession,
+    tables: str,
+    cfg: FleetConfig = DEFAULT,
+    out_dir: str | None = None,
+    manifest_at: str | None = None,
 ) -> DataFrame:
-    """Each engine's latest-window request, strictly checked against the
-    manifest and written as JSON lines."""
-    payloads = engine_payloads(read_readings(spark, tables), cfg)
-    checked = strict_check(
-        payloads.select(F.col("engine_id").alias("request_id"), "engine_id", "features"), cfg.feature_names()
-    )
-    bad = checked.where(F.col("verdict") != "ok").limit(1).collect()
-    if bad:
-        raise ValueError(f"payload of engine {bad[0]['engine_id']} fails the manifest check: {bad[0]['verdict']}")
-    path = f"{job_dir(spark, 'export_engine_payloads', out_dir)}/payloads"
-    payload_body(payloads).select("body").write.mode("overwrite").text(path)
-    return payloads
+    """Each engine's latest-window request, written as JSON lines.
+
+    Payloads are checked strictly against the manifest saved at ``manifest_at``
+    (the configuration's by default). Those that differ are not exported; they
+    go to ``rejected`` with the missing and unexpected names.
+    """
+    folder = job_dir(spark, "export_engine_payloads", out_dir)
+    manifest = read_manifest(spark, manifest_at) if manifest_at else cfg.feature_names()
+    payloads = checkpoint_cut(engine_payloads(read_readings(spark, tables), cfg))
+    checked = strict_check(payloads.withColumn("request_id", F.col("engine_id")), manifest).drop("request_id")
+    rejected = checked.where(F.col("verdict") != "ok")
+    rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
+    accepted = join_small(payloads, rejected.select("engine_id"), ["engine_id"], "left_anti", salt_col="engine_id")
+    payload_body(accepted).select("body").write.mode("overwrite").text(f"{folder}/payloads")
+    return accepted
 
 
 def payload_round_trip_scoring(

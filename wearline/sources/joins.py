@@ -33,5 +33,5 @@ def join_small(
     # to the same partner partition as the first attempt did.
     salt_src = [F.col(salt_col)] if salt_col else [F.col(c) for c in big.columns]
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(salts)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
