@@ -1,10 +1,13 @@
 """Exact top-k search by BM25 over a sharded inverted index, with block-max WAND pruning.
 
-Documents are dealt to shards that fit a task. Each shard keeps its postings in
-blocks with the largest impact of each, so a query gives every block of
+Every task cuts the documents it scans into shards. A shard keeps its postings
+in blocks with the largest impact of each, so a query gives every block of
 documents an upper bound; blocks are read from the highest bound down, and
 those that cannot reach the k-th best score are never read. Weights use
 document frequencies of the whole corpus, so the shards' results merge exactly.
+
+Documents are never shuffled. Queries are sent to the tasks in blocks of a
+fixed number of words, with one pass over the documents for each block.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import job_dir
 from .tables import stage
 from .words import text_blocks, word_hashes, word_spans
 
@@ -24,7 +29,8 @@ K1, B = 1.2, 0.75
 SHARD_BYTES = 32 << 20
 BLOCK_DOCS = 128
 FIRST_SHARE = 8  # blocks read before the first pruning: one in so many
-QUERY_BLOCK = 20_000
+SHARD_STEP = 1000  # documents added to a shard at a time
+QUERY_WORDS = 8_000_000  # distinct words, of 16 bytes, in one block of queries
 
 
 def term_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,8 +79,9 @@ class Index:
         self.first = np.append(self.first, len(self.start))
         self.blocks = -(-len(self.ids) // BLOCK_DOCS)
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents; equal scores by id."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents; equal scores by id. Those
+        that score less than ``floor`` may be left out."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
         at, weights = at[known], weights[known]
@@ -82,7 +89,7 @@ class Index:
         entry, weight = runs(self.first[at], count), np.repeat(weights, count)
         block = self.block[entry]
         bound = np.bincount(block, self.highest[entry] * weight, self.blocks)
-        score, floor = np.zeros(len(self.ids)), 0.0
+        score = np.zeros(len(self.ids))
         ranked = np.argsort(-bound, kind="stable")
         head = max(1, -(-k // BLOCK_DOCS), self.blocks // FIRST_SHARE)
         for part in (ranked[:head], ranked[head:]):
@@ -93,7 +100,7 @@ class Index:
             posting = runs(self.start[entry[read]], length)
             score += np.bincount(self.doc[posting], self.impact[posting] * np.repeat(weight[read], length), len(score))
             if len(score) > k:
-                floor = np.partition(score, -k)[-k]
+                floor = max(floor, np.partition(score, -k)[-k])
         hits = np.flatnonzero((score >= floor) & (score > 0))
         hits = hits[np.lexsort((self.ids[hits], -score[hits]))][:k]
         return self.ids[hits], score[hits]
@@ -125,6 +132,20 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select(F.col("query_id").cast("long"), "text").mapInArrow(split, "query_id long, term long").distinct()
 
 
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of about SHARD_BYTES of a task's documents."""
+    held, size = [], 0
+    for batch in batches:
+        for first in range(0, len(batch), SHARD_STEP):
+            held.append(batch.slice(first, SHARD_STEP))
+            size += held[-1].nbytes
+            if size >= SHARD_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k best documents (doc_id, text) of every query (query_id, text):
     query_id, rank from 1, doc_id and score.
@@ -134,39 +155,43 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     result, so null and empty texts neither find nor are found. Equal scores are
     ordered by doc_id. Both need ids that are not null.
     """
+    spark = docs.sparkSession
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0))
-    total, length, size = docs.agg(F.count("*"), F.avg(words), F.sum(F.octet_length("text"))).first()
-    shards, blocks = math.ceil((size or 1) / SHARD_BYTES), math.ceil((queries.count() or 1) / QUERY_BLOCK)
-    # One row per query, no larger than its text, since every shard reads it.
-    pairs = (
+    total, length = docs.agg(F.count("*"), F.avg(words)).first()
+    weighted = stage(
         query_terms(queries).join(document_frequencies(docs), "term").groupBy("query_id")
         .agg(F.collect_list(F.struct("term", "n")).alias("pairs"))
+        .select("query_id", F.col("pairs.term").alias("terms"), F.col("pairs.n").alias("found_in")), "query-terms",
     )
-    weighted = stage(pairs.select("query_id", F.col("pairs.term").alias("terms"), F.col("pairs.n").alias("found_in")), "query-terms")
-
-    def dealt(rows: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_count))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long")))
-        )
-
-    def answer(index_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
-        found = []
-        if len(index_rows) and len(query_rows):
-            index = Index(index_rows["doc_id"].to_numpy(), index_rows["text"].combine_chunks(), length or 0.0)
-            for part in query_rows.to_batches():
-                for query, terms, found_in in zip(part["query_id"].to_pylist(), part["terms"], part["found_in"]):
-                    n = found_in.values.to_numpy()
-                    hits, scores = index.best(terms.values.to_numpy(), np.log1p((total - n + 0.5) / (n + 0.5)), k)
-                    found.append((np.full(len(hits), query), hits, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, int), np.empty(0, int), np.empty(0)]
-        return pa.table(dict(zip(("query_id", "doc_id", "score"), columns)))
-
-    key = ["shard", "block"]
+    blocks = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 1) / QUERY_WORDS)
     whole = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    best = (
-        dealt(whole, "doc_id", "shard", shards, "block", blocks).groupBy(*key)
-        .cogroup(dealt(weighted, "query_id", "block", blocks, "shard", shards).groupBy(*key))
-        .applyInArrow(answer, "query_id long, doc_id long, score double")
-    )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return best.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    path = job_dir(spark, "corpus/related")
+
+    for block in range(blocks):
+        rows = weighted.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        terms, found_in = (rows[c].combine_chunks() for c in ("terms", "found_in"))
+        n = found_in.flatten().to_numpy()
+        sent = spark.sparkContext.broadcast((
+            rows["query_id"].to_numpy(), np.append(0, np.cumsum(terms.value_lengths().to_numpy())),
+            terms.flatten().to_numpy(), np.log1p((total - n + 0.5) / (n + 0.5)),
+        ))
+
+        def answer(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
+            ids, starts, terms, weights = sent.value
+            floors = np.zeros(len(ids))
+            for shard in shards(batches):
+                index, found = Index(shard["doc_id"].to_numpy(), shard["text"].combine_chunks(), length or 0.0), []
+                for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+                    hits, scores = index.best(terms[a:b], weights[a:b], k, floors[i])
+                    if len(hits) == k:
+                        floors[i] = scores[-1]
+                    found.append((np.full(len(hits), ids[i]), hits, scores))
+                if found:
+                    columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["query_id", "doc_id", "score"])
+
+        best = whole.mapInArrow(answer, "query_id long, doc_id long, score double")
+        best.withColumn("rank", place).filter(F.col("rank") <= k).write.parquet(f"{path}/block={block}")
+        sent.destroy()
+    return spark.read.parquet(path).select("query_id", "rank", "doc_id", "score")
