@@ -33,18 +33,19 @@ def test_zero_denominators_give_zero(spark, scored):
     assert (row["precision"], row["recall"], row["f1"]) == (0.0, 0.0, 0.0)
 
 
-@pytest.mark.parametrize("per_range", [200_000, 2])
-def test_exact_auc_counts_ties_half(spark, scored, per_range, monkeypatch):
-    classes = M.score_classes(scored)
-    n = classes.count()
-    below = M.rows_below(classes, n, per_range=per_range)
-    row = M.exact_auc(below).first()
+@pytest.mark.parametrize("merge_ranges", ["true", "false"])
+def test_exact_auc_counts_ties_half(spark, scored, merge_ranges):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge_ranges)
+    try:
+        row = M.roc_auc(scored).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert approx(row["roc_auc"], 23 / 30, 1e-12) and (row["positives"], row["negatives"]) == (3, 5)
 
 
 def test_roc_curve_area_equals_auc(spark, scored):
     classes = M.score_classes(scored)
-    points = sorted((r["fpr"], r["tpr"]) for r in M.roc_points(M.rows_below(classes, classes.count()), 3, 5).collect())
+    points = sorted((r["fpr"], r["tpr"]) for r in M.roc_points(M.rows_below(classes), 3, 5).collect())
     points = [(0.0, 0.0)] + points
     area = sum((x2 - x1) * (y1 + y2) / 2 for (x1, y1), (x2, y2) in zip(points, points[1:]))
     assert approx(area, 23 / 30, 1e-12)

@@ -61,6 +61,11 @@ class FleetConfig:
     def with_(self, **changes) -> "FleetConfig":
         return replace(self, **changes)
 
+    def frame_order(self, tie: str) -> list[str]:
+        """Columns that order readings of equal cycle: ``tie``, then the values,
+        so that only exact repeats are left in any order."""
+        return [tie, *(c for c in SETTING_COLS + self.sensors if c != tie)]
+
     def feature_names(self) -> list[str]:
         """Model input names, sensor by sensor, each as mean, std, min, max."""
         return [f"{s}_{stat}_w{self.window}" for s in self.sensors for stat in STATS]

@@ -2,7 +2,7 @@
 
 The latest window is what a scoring request summarises: an engine's last
 ``window`` readings (all of them if it has fewer), in cycle order with
-arrival time breaking ties. Its statistics differ from the rolling
+arrival time, then the values, breaking ties. Its statistics differ from the rolling
 features on purpose, as a scoring request defines them: NaN is skipped but
 infinities take part as numbers, there is no minimum count, and the std of a
 one-row window is 0.0.
@@ -32,7 +32,7 @@ def last_n_cycles(
     """Each engine's latest ``n`` readings with ``position`` 1 for the latest."""
     k = list(keys)
     cols = readings.columns
-    latest_first = [F.col("cycle").desc(), F.col(tie).desc_nulls_last()]
+    latest_first = [F.col("cycle").desc(), *[F.col(c).desc_nulls_last() for c in cfg.frame_order(tie)]]
     in_block = Window.partitionBy(*k, BLK).orderBy(*latest_first)
     in_engine = Window.partitionBy(*k).orderBy(*latest_first)
     return (

@@ -3,28 +3,33 @@ F1, exact and approximate ROC AUC, the ROC curve and a threshold sweep.
 
 Counts are one pass of partial aggregation. The exact AUC and the ROC curve
 need, for each distinct score, the number of positive and negative rows
-scoring below it: a running sum over all distinct scores. Rather than one
-global window (a single task), the distinct scores are cut into ranges at
-approximate quantiles; each range accumulates in its own task and adds the
-totals of the ranges before it, a table with one row per range.
+scoring below it: a running sum over all distinct scores, taken range by range.
+
+Functions with ``by`` evaluate every value of those columns on its own, such as
+several models over the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import safe_ratio
+from .running import running
 
 LABEL = "will_fail_within_horizon"
 RISK = "failure_risk"
 
 
-def confusion_counts(scored: DataFrame, label: str = LABEL, predicted: str = "predicted") -> DataFrame:
+def confusion_counts(
+    scored: DataFrame, label: str = LABEL, predicted: str = "predicted", by: Sequence[str] = ()
+) -> DataFrame:
     """One row: tn, fp, fn, tp, and ``confusion_matrix`` [[tn, fp], [fn, tp]]."""
     y, p = F.col(label), F.col(predicted)
-    counts = scored.agg(
+    counts = scored.groupBy(*by).agg(
         F.count_if((y == 0) & (p == 0)).alias("tn"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
@@ -77,64 +82,42 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float], label: str = LAB
     )
 
 
-def score_classes(scored: DataFrame, label: str = LABEL, risk: str = RISK) -> DataFrame:
+def score_classes(scored: DataFrame, label: str = LABEL, risk: str = RISK, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score with its positive and negative row counts."""
     y = F.col(label)
-    return scored.groupBy(F.col(risk).alias("score")).agg(
+    return scored.groupBy(*by, F.col(risk).alias("score")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
     )
 
 
-def rows_below(classes: DataFrame, distinct_scores: int, per_range: int = 200_000) -> DataFrame:
-    """Adds ``pos_below`` and ``neg_below``: rows with a strictly lower score.
-
-    ``classes`` should be materialised (it is read three times).
-    """
-    ranges = max(1, min(100_000, distinct_scores // per_range))
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(classes.approxQuantile("score", probs, 1.0 / (4 * ranges))))
-        splits = [float("-inf")] + ([c for c in cuts if c == c] or [0.5]) + [float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep").transform(
-            classes
-        )
-    else:
-        bucketed = classes.withColumn("_range", F.lit(0.0))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (
-        bucketed.groupBy("_range")
-        .agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
-        .select(
-            "_range",
-            F.coalesce(F.sum("_rp").over(before), F.lit(0)).alias("_pos_before"),
-            F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_neg_before"),
-        )
-    )
-    within = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        bucketed.join(F.broadcast(totals), "_range")
-        .withColumn("pos_below", F.col("_pos_before") + F.coalesce(F.sum("pos").over(within), F.lit(0)))
-        .withColumn("neg_below", F.col("_neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0)))
-        .drop("_range", "_pos_before", "_neg_before")
-    )
+def rows_below(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Adds ``pos_below`` and ``neg_below``: rows with a strictly lower score."""
+    upto = running(classes, F.sum, ["pos", "neg"], ["score"], by)
+    return upto.select(*classes.columns, *[(F.col(f"upto_{c}") - F.col(c)).alias(f"{c}_below") for c in ("pos", "neg")])
 
 
-def exact_auc(below: DataFrame) -> DataFrame:
+def exact_auc(below: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: roc_auc (ties count half; NULL if a class is empty),
     positives and negatives."""
-    totals = below.agg(
+    totals = below.groupBy(*by).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
     )
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return totals.select(
+        *by,
         F.when((p > 0) & (n > 0), F.col("_wins") / (p.cast("double") * n.cast("double"))).alias("roc_auc"),
         p.cast("bigint").alias("positives"),
         n.cast("bigint").alias("negatives"),
     )
 
 
+def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact ROC AUC of scored rows, as ``exact_auc``."""
+    return exact_auc(rows_below(score_classes(scored, by=by), by), by)
+
+
 def roc_points(below: DataFrame, positives: int, negatives: int) -> DataFrame:
     """One point per distinct score t: the rates of rows scoring at least t."""
     if positives == 0 or negatives == 0:

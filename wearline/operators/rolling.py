@@ -2,8 +2,8 @@
 
 For each reading, the mean, sample standard deviation, minimum and maximum of
 every sensor over a frame of the reading and up to ``window - 1`` readings
-before it, in cycle order (ties broken by a second order column). Frames count
-rows, not cycles, so gaps do not shrink them.
+before it, in cycle order (ties broken by a second order column, then by the
+values). Frames count rows, not cycles, so gaps do not shrink them.
 
 Semantics:
 
@@ -41,7 +41,8 @@ def _frame_rows(
     home = df.withColumn(TARGET, F.col(BLK)).withColumn(HOME, F.lit(True))
     if index.linked_blocks == 0 or lookback == 0:
         return home
-    tail_order = Window.partitionBy(*keys, BLK).orderBy(F.col("cycle").desc(), F.col(tie).desc_nulls_first())
+    ties = [F.col(c).desc_nulls_last() for c in cfg.frame_order(tie)]
+    tail_order = Window.partitionBy(*keys, BLK).orderBy(F.col("cycle").desc(), *ties)
     tails = (
         df.join(index.reaching_blocks(), on=keys + [BLK], how="inner")
         .withColumn("_from_end", F.row_number().over(tail_order))
@@ -65,7 +66,7 @@ def _stat_columns(cfg: FleetConfig, frame) -> tuple[list[Column], Column]:
         hi = F.max(v).over(frame)
         avg = F.avg(v).over(frame)
         sd = F.stddev_samp(v).over(frame)
-        ok = n >= F.lit(cfg.min_periods)
+        ok = n >= F.lit(max(cfg.min_periods, 2))  # one value has no std
         values = {
             "mean": F.when(ok, F.when(lo == hi, lo).otherwise(avg)),
             "std": F.when(ok, sd),
@@ -96,21 +97,23 @@ def rolling_features(
     """
     k = list(keys)
     index = index or build_block_index(readings, k, cfg)
+    ties = cfg.frame_order(tie)
     base = readings.where(keys_present(k)).select(
         *k,
         "cycle",
-        tie,
-        *[c for c in carry if c not in k + ["cycle", tie]],
-        *[finite_or_null(F.col(s)).alias(f"_v_{s}") for s in cfg.sensors],
+        *ties,
+        *[c for c in carry if c not in k + ["cycle"] + ties],
         block_of(F.col("cycle"), cfg).alias(BLK),
     )
-    rows = _frame_rows(base, k, tie, cfg, index)
+    # Placed first, so that values are shuffled once and cleaned where they are used.
+    placed = _frame_rows(base, k, tie, cfg, index).repartition(*k, TARGET)
+    rows = placed.select("*", *[finite_or_null(F.col(s)).alias(f"_v_{s}") for s in cfg.sensors])
     if with_labels:
         last = index.table.select(*k, F.col(BLK).alias(TARGET), "last_cycle")
         rows = rows.join(last, on=k + [TARGET], how="inner")
     frame = (
         Window.partitionBy(*k, TARGET)
-        .orderBy(F.col("cycle"), F.col(tie).asc_nulls_first())
+        .orderBy("cycle", *ties)
         .rowsBetween(-(cfg.window - 1), 0)
     )
     stats, complete = _stat_columns(cfg, frame)

@@ -7,6 +7,8 @@ pair of tables ``model_versions`` and ``model_weights``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,24 +52,16 @@ def deployed_precision_recall_f1(
     return M.class_one_rates(counts).select("precision", "recall", "f1")
 
 
-def _distinct_score_ranks(scored: DataFrame) -> tuple[DataFrame, int, int, int]:
-    """Distinct scores with class counts and rows below, materialised once."""
-    classes = checkpoint_cut(M.score_classes(scored))
-    sizes = classes.agg(F.count(F.lit(1)), F.sum("pos"), F.sum("neg")).first()
-    distinct, pos, neg = int(sizes[0]), int(sizes[1] or 0), int(sizes[2] or 0)
-    return M.rows_below(classes, distinct), distinct, pos, neg
-
-
 def deployed_roc_auc(spark: SparkSession, tables: str, model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """Exact ROC AUC of a deployed model's risk over all feature rows."""
-    below, _, _, _ = _distinct_score_ranks(score_feature_rows(spark, tables, model_version))
-    return M.exact_auc(below)
+    return M.roc_auc(score_feature_rows(spark, tables, model_version))
 
 
 def roc_curve(spark: SparkSession, tables: str, model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
     """One ROC point per distinct risk value of a deployed model."""
-    below, _, pos, neg = _distinct_score_ranks(score_feature_rows(spark, tables, model_version))
-    return M.roc_points(below, pos, neg)
+    below = M.rows_below(M.score_classes(score_feature_rows(spark, tables, model_version)))
+    pos, neg = below.agg(F.sum("pos"), F.sum("neg")).first()
+    return M.roc_points(below, pos or 0, neg or 0)
 
 
 def threshold_sweep(spark: SparkSession, tables: str, model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
@@ -90,8 +84,7 @@ def deployed_evaluation_report(
     """One evaluation record of a deployed model, also written as JSON."""
     model = load_deployed(spark, tables, model_version)
     scored = checkpoint_cut(scored_feature_rows(spark, tables, model))
-    below, _, _, _ = _distinct_score_ranks(scored)
-    auc = M.exact_auc(below).select("roc_auc")
+    auc = M.roc_auc(scored).select("roc_auc")
     rates = M.class_one_rates(M.confusion_counts(scored))
     sizes = scored.agg(
         F.count_distinct("engine_id").alias("engines"), F.count(F.lit(1)).alias("rows")
@@ -137,15 +130,15 @@ def alarm_lead_time(spark: SparkSession, tables: str, model_version: str = DEFAU
     )
 
 
-def score_latest(latest: DataFrame, model: LinearModel) -> DataFrame:
+def score_latest(latest: DataFrame, model: LinearModel, keys: Sequence[str] = ("engine_id",)) -> DataFrame:
     """Score each engine's latest-window statistics; rows with a missing or
     non-finite manifest feature are 'unscorable'."""
     value_of = columns_of(latest.columns)
     staged = latest.select(
-        "engine_id", model.all_finite(value_of).alias("_ok"), model.logit(value_of).alias("_z")
-    ).select("engine_id", "_ok", F.when(F.col("_ok"), sigmoid(F.col("_z"))).alias("failure_risk"))
+        *keys, model.all_finite(value_of).alias("_ok"), model.logit(value_of).alias("_z")
+    ).select(*keys, "_ok", F.when(F.col("_ok"), sigmoid(F.col("_z"))).alias("failure_risk"))
     return staged.select(
-        "engine_id",
+        *keys,
         F.when(F.col("_ok"), F.lit("scored")).otherwise(F.lit("unscorable")).alias("status"),
         F.lit(model.horizon).cast("bigint").alias("horizon_cycles"),
         "failure_risk",

@@ -157,6 +157,11 @@ def feature_matrix(
     )
 
 
+# The order of readings in a frame, from first to last and from last to first.
+FRAME_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ("cycle", *DEFAULT.frame_order("received_at")))
+LATEST_FIRST = FRAME_ORDER.replace("NULLS FIRST", "DESC NULLS LAST")
+
+
 def _feature_sql(cfg: FleetConfig = DEFAULT, source: str = "readings") -> str:
     """Reference SQL for the feature array over a readings view."""
     w = cfg.window
@@ -178,7 +183,7 @@ WITH last AS (
   WHERE engine_id IS NOT NULL GROUP BY engine_id
 ),
 v AS (
-  SELECT r.engine_id, r.cycle, r.received_at,
+  SELECT r.*,
     CAST(l.last_cycle - r.cycle AS BIGINT) AS rul,
     CAST(CASE WHEN l.last_cycle - r.cycle <= {cfg.horizon} THEN 1 ELSE 0 END AS BIGINT) AS will_fail_within_horizon,
     {vals}
@@ -189,7 +194,7 @@ w AS (
   SELECT engine_id, cycle, rul, will_fail_within_horizon,
     {", ".join(aggs)}
   FROM v
-  WINDOW fr AS (PARTITION BY engine_id ORDER BY cycle, received_at ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)
+  WINDOW fr AS (PARTITION BY engine_id ORDER BY {FRAME_ORDER} ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)
 )
 SELECT engine_id, cycle, rul, will_fail_within_horizon,
   [{", ".join(arr)}]::DOUBLE[] AS features
@@ -225,7 +230,7 @@ def _latest_sql(cfg: FleetConfig = DEFAULT) -> str:
         ]
     return f"""
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY engine_id ORDER BY cycle DESC, received_at DESC) AS pos
+  SELECT *, row_number() OVER (PARTITION BY engine_id ORDER BY {LATEST_FIRST}) AS pos
   FROM readings WHERE engine_id IS NOT NULL AND cycle IS NOT NULL
 ),
 agg AS (
@@ -240,11 +245,10 @@ FROM (SELECT DISTINCT engine_id FROM readings WHERE engine_id IS NOT NULL) LEFT
 # Reference answer for latest_window_features over a `readings` view.
 LATEST_WINDOW_FEATURES_SQL = _latest_sql()
 
-# Reference answer for last_n_cycles over a `readings` view (positions among
-# rows that tie on cycle and arrival time may be exchanged).
-LAST_N_CYCLES_SQL = """
+# Reference answer for last_n_cycles over a `readings` view.
+LAST_N_CYCLES_SQL = f"""
 SELECT * FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY engine_id ORDER BY cycle DESC, received_at DESC) AS BIGINT) AS position
+  SELECT *, CAST(row_number() OVER (PARTITION BY engine_id ORDER BY {LATEST_FIRST}) AS BIGINT) AS position
   FROM readings WHERE engine_id IS NOT NULL AND cycle IS NOT NULL
 ) WHERE position <= 30
 """
