@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, MEASURE_COLS, FleetConfig
 from ..functions.columns import finite_or_null, is_finite, is_nonfinite
 from .blocks import BLK, build_block_index, block_of, keys_present
+from .labels import attach_last_cycle
 
 
 def _count_true(conds: list[Column]) -> Column:
@@ -236,3 +237,25 @@ def dead_sensors(readings: DataFrame, sensors: tuple[str, ...] = DEFAULT.sensors
     return pairs.where(F.col("_finite") == 0).select(
         "engine_id", "sensor", F.col("rows").cast("bigint").alias("rows")
     )
+
+
+def sensor_drift(readings: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Finite values, mean and sample std of every sensor in each tenth of
+    engine life, from cycle 1 to the last. Tenths without values have 0 rows."""
+    alive = attach_last_cycle(readings, cfg).where("engine_id is not null and cycle >= 1")
+    # Rounded up on whole numbers; decimals keep ten times a large cycle exact.
+    decile = F.expr("(10 * cast(cycle as decimal(20, 0)) + last_cycle - 1) div last_cycle").alias("decile")
+    values = {s: finite_or_null(F.col(s)) for s in cfg.sensors}
+    per_decile = alive.groupBy(decile).agg(*[
+        F.struct(
+            F.count(v).alias("rows"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("lo"), F.max(v).alias("hi")
+        ).alias(s) for s, v in values.items()
+    ])
+    tenths = readings.sparkSession.range(1, 11).select(F.col("id").alias("decile"))
+    each = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).alias("of")) for s in cfg.sensors])
+    equal = F.col("of.lo") == F.col("of.hi")
+    return tenths.join(per_decile, "decile", "left").select("decile", F.inline(each)).select(
+        "sensor", "decile", F.coalesce("of.rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.when(equal, F.col("of.lo")).otherwise(F.col("of.mean")).alias("mean"),
+        F.when(equal & (F.col("of.rows") > 1), F.lit(0.0)).otherwise(F.col("of.std")).alias("stddev"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,23 @@ def build_feature_table(
     return as_feature_array(spark.read.parquet(table_at), cfg, list(FEATURE_ID_COLS))
 
 
+def rolling_features_any_window(
+    spark: SparkSession, tables: str, windows: Sequence[int] = (10, 50), cfg: FleetConfig = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """The feature table for each of ``windows``, to find the one that suits the
+    fleet. A third of a window's values must be present."""
+    folder = job_dir(spark, "rolling_features_any_window", out_dir)
+    readings, built = read_readings(spark, tables), []
+    for window in dict.fromkeys(windows):
+        sized = cfg.with_(window=window, min_periods=-(-window // 3))
+        table_at, _ = write_feature_table(spark, feature_columns(readings, sized), folder, sized)
+        rows = as_feature_array(spark.read.parquet(table_at), sized, list(FEATURE_ID_COLS))
+        built.append(rows.select(F.lit(window).cast("bigint").alias("window"), "*"))
+    if not built:
+        raise ValueError("no window given")
+    return reduce(DataFrame.unionByName, built)
+
+
 def feature_summary(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Row count and feature count of the feature table."""
     feats = feature_columns(read_readings(spark, tables), cfg)

@@ -149,6 +149,11 @@ def approx_sensor_quantiles(
     )
 
 
+def sensor_drift_by_cycle(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Each sensor's mean and spread in every tenth of engine life, to see where wear shows."""
+    return Q.sensor_drift(read_readings(spark, tables), cfg)
+
+
 def sensor_rul_correlation(spark: SparkSession, tables: str, cfg: FleetConfig = DEFAULT) -> DataFrame:
     """Pearson correlation of each sensor with remaining useful life."""
     labelled = label_readings(read_readings(spark, tables), cfg).where(F.col("rul").isNotNull())
