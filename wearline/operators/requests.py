@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import sigmoid
+from ..functions.columns import is_finite, sigmoid
 from .deployed import LinearModel
 
 REPORTED = 10
@@ -87,9 +87,9 @@ def score_parsed(parsed: DataFrame, model: LinearModel) -> DataFrame:
     def value_of(name: str) -> Column:
         return F.col("_vec")[index[name]]
 
-    scored = staged.select(
-        "*", model.all_finite(value_of).alias("_finite"), model.logit(value_of).alias("_z")
-    )
+    # Names the vector once: a filter on the status repeats this expression.
+    finite = F.coalesce(F.forall("_vec", is_finite), F.lit(False))
+    scored = staged.select("*", finite.alias("_finite"), model.logit(value_of).alias("_z"))
     status = (
         F.when(F.col("status") == "malformed", F.lit("malformed"))
         .when(F.size("_missing") > 0, F.lit("missing_features"))
