@@ -135,7 +135,9 @@ def test_plan_is_best_fit_decreasing():
         assert len(used) == len(free)
 
 
-def test_search_equals_full_scoring(docs, monkeypatch):
+@pytest.mark.parametrize("query_words", [8_000_000, 300])  # one block of queries, and several
+def test_search_equals_full_scoring(docs, query_words, monkeypatch):
+    monkeypatch.setattr(search, "QUERY_WORDS", query_words)
     monkeypatch.setattr(search, "SHARD_BYTES", 60_000)
     monkeypatch.setattr(search, "BLOCK_DOCS", 4)
     counts = {i: Counter(tokens(t)) for i, t in enumerate(TEXTS)}
