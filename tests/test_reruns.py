@@ -138,5 +138,5 @@ def test_salted_join_equals_broadcast_join(spark):
     small = spark.createDataFrame([(1, "a"), (2, "b"), (9, "c")], "engine_id bigint, side string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         for column in (None, "cycle"):
-            salted = join_small(big, small, ["engine_id"], how, column, max_rows=0)
+            salted = join_small(big, small, ["engine_id"], how, column, max_bytes=0)
             assert sorted(map(str, salted.collect())) == sorted(map(str, join_small(big, small, ["engine_id"], how).collect()))

@@ -1,7 +1,7 @@
 """Joining a large table to a per-key summary without hot-key tasks.
 
-The summary side (one row per key) is broadcast when its measured size is
-within bound. Otherwise both sides are joined on the key plus a salt: the
+The summary side (one row per key) is stored, so that it is computed once, and
+broadcast when its measured size in bytes is within bound. Otherwise both sides are joined on the key plus a salt: the
 large side takes a salt from one of its columns, the summary side is copied
 once per salt value, so even a key holding a third of all rows is spread
 over ``salts`` tasks.
@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+from ..session import checkpoint_cut
+
+BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
 
@@ -22,12 +24,14 @@ def join_small(
     keys: list[str],
     how: str = "inner",
     salt_col: str | None = None,
-    max_rows: int = BROADCAST_ROWS,
+    max_bytes: int = BROADCAST_BYTES,
     salts: int = SALTS,
 ) -> DataFrame:
     """``big`` joined to ``small`` (unique on ``keys``)."""
-    rows = small.count()
-    if rows <= max_rows:
+    small = checkpoint_cut(small)
+    # Every value counts as its text and eight bytes more.
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in small.columns), F.lit(0))
+    if (small.agg(F.sum(width)).first()[0] or 0) <= max_bytes:
         return big.join(F.broadcast(small), keys, how)
     # The salt is a hash of row content, so a retried task routes every row
     # to the same partner partition as the first attempt did.
