@@ -120,6 +120,30 @@ def test_packing_round_trip(docs):
     assert sum(len(r["ids"]) for r in packing.sequences(packed).collect()) == sum(map(len, ids))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    """The packing encoder, and another library's with the same vocabulary."""
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        return packing.encoder(file.read()), lambda text: other.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\u00a0", " \n"])
+def test_tokens_of_very_long_white_space(encoders, space):
+    run = space * (1_100_000 // len(space))
+    own, other = encoders
+    for text in (f"one{run}two  three", run, f"{run}\x1c{run[:150_000]}!"):
+        assert own(text) == other(text)
+
+
+def test_names_of_control_tokens_are_text(encoders):
+    text = "one <|endoftext|> two"  # made up: a document that quotes a control token
+    own, other = encoders
+    assert own(text) == other(text) and max(own(text)) < 50256
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(3)
     for _ in range(100):

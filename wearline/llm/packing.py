@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import bisect
+import functools
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,36 @@ from pyspark.sql import functions as F
 from .tables import rank_within, stage
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What \s means in SPLIT; in Python it has four separators more.
+SPACE_RUN = re.compile(r"[^\S\x1C-\x1F]+")
+LONG_SPACE = 100_000  # SPLIT looks ahead after white space, and fails on runs of about a million characters
 SEPARATOR = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level tokenizer from a rank file: one base64 token and id a line."""
+def encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """Byte-level tokenizer from a rank file: one base64 token and id a line.
+
+    Names of control tokens, such as <|endoftext|>, are ordinary text, so a
+    document cannot end itself. White space may be of any length.
+    """
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+
+    @functools.cache
+    def split_by(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, first = [], 0
+        for run in SPACE_RUN.finditer(text) if len(text) > LONG_SPACE else ():
+            if run.end() - run.start() > LONG_SPACE:
+                # As in SPLIT, the last character before a word is not part of the run.
+                end = run.end() - (run.end() < len(text))
+                ids += split_by(SPLIT)(text[first : run.start()]) + split_by(r"\s+")(text[run.start() : end])
+                first = end
+        return ids + split_by(SPLIT)(text[first:])
+
+    return encode
 
 
 def piece_bounds(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -45,7 +69,7 @@ def tokenize(docs: DataFrame, ranks: bytes, capacity: int, with_ids: bool = Fals
     out = PIECES + (", ids array<int>" if with_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value).encode_ordinary
+        encode = encoder(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
