@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -99,6 +100,21 @@ def test_near_duplicates(docs, members, monkeypatch):
     }
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("union", [60, 100, 200, 500, 3000])
+def test_sketches_keep_pairs_at_the_threshold(percent, union):
+    rng = np.random.default_rng(union)
+    names = ["class_id", *(f.split()[0] for f in near_dedup.SIGNED.split(", ")[1:])]
+    both = union * percent // 100
+    compare, pairs, found = near_dedup.sketch_links(percent / 100), 600_000 // union, 0
+    for _ in range(pairs):
+        hashes = rng.integers(0, 1 << 64, union, np.uint64)
+        half = (both + union) // 2
+        sets = [np.sort(hashes[:half]), np.sort(np.append(hashes[:both], hashes[half:]))]
+        found += len(compare(pa.table([pa.array([1, 2]), *near_dedup.sign(sets, 1)], names=names)))
+    assert found == pairs
+
+
 def test_components_of_a_long_path(spark):
     found = components(spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))).collect()
     assert {(r["node"], r["component"]) for r in found} == {(i, 0) for i in range(1, 41)}

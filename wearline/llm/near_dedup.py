@@ -30,7 +30,8 @@ BAND_ROWS = 4
 MISS_CHANCE = 1e-5  # that two texts just at the threshold share no band
 SAMPLES = 1024  # MinHash samples of an odd sketch, one per slice of the hash range
 SKETCH_BITS = 1024
-SLACK = 0.07  # below the threshold by sketch: over four standard errors
+SPREADS, SPARE_BITS = 4.5, 4  # a sketch misses fewer pairs than MISS_CHANCE; the spare bits cover the skew of small sets
+LARGEST = 1 << 16  # sizes of two sets together from which every slice is full
 BLOCK_MEMBERS = 2048
 BLOCK_SHINGLES = 2_000_000
 
@@ -38,7 +39,7 @@ _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, 512, dtype=np.uint32) | np.uint32(1)
 _TERMS = _random.integers(1, 1 << 32, 512, dtype=np.uint32)
 
-SIGNED = "doc_id long, n_shingles long, set_sum long, set_mix long, bands array<long>, samples int, sketch binary"
+SIGNED = "doc_id long, n_shingles long, set_sum long, set_mix long, bands array<long>, sketch binary"
 
 
 def band_count(threshold: float) -> int:
@@ -50,7 +51,6 @@ def sign(sets: list[np.ndarray], bands: int) -> list[pa.Array]:
     sizes = np.array([len(s) for s in sets])
     full = np.flatnonzero(sizes)
     band_keys = np.zeros((len(sets), bands), np.int64)
-    samples = np.zeros(len(sets), np.int32)
     bits = np.zeros((len(sets), SKETCH_BITS), np.uint8)
     sums = np.zeros((2, len(sets)), np.uint64)
     if len(full):
@@ -70,7 +70,6 @@ def sign(sets: list[np.ndarray], bands: int) -> list[pa.Array]:
         least[1:] = part[1:] != part[:-1]
         least[starts] = True
         owner = np.repeat(full, sizes[full])[least]
-        samples[full] = np.bincount(owner, minlength=len(sets))[full]
         place = (mixed[least] % np.uint64(SKETCH_BITS)).astype(np.int64)
         bits = (np.bincount(owner * SKETCH_BITS + place, minlength=bits.size) & 1).astype(np.uint8).reshape(bits.shape)
     return [
@@ -78,7 +77,7 @@ def sign(sets: list[np.ndarray], bands: int) -> list[pa.Array]:
         pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(np.where(sizes, bands, 0))]), pa.int32()), pa.array(band_keys[full].ravel())
         ),
-        pa.array(samples), pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
+        pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
     ]
 
 
@@ -160,23 +159,45 @@ def spanning(ids: np.ndarray, alike: Iterator[tuple[int, np.ndarray]]) -> list[t
     return links
 
 
+def sketch_limits(threshold: float) -> np.ndarray:
+    """In how many bits the sketches of two sets may differ when the sets share
+    ``threshold`` of their union, by the sum of their sizes (up to LARGEST).
+
+    Each slice adds 0, 1 or 2 differing samples. Their mean and variance follow
+    from how many shingles fall into a slice; since the sets' sizes are known,
+    the part of the variance that stems from random sizes is taken off.
+    """
+    total = np.maximum(np.arange(LARGEST + 1), 1) / SAMPLES
+    union = total / (1 + threshold)
+    one_filled, filled = -np.expm1(-total / 2), -np.expm1(-union)  # chances that a slice of one set, or of the union, is not empty
+    mean = 2 * (one_filled - threshold * filled)
+    square = 2 * (filled - one_filled) + 4 * (2 * one_filled - (1 + threshold) * filled)
+    # How the mean grows with the shared shingles of a slice, and with the others.
+    per_shingle = filled / union
+    slope = (np.exp(-union) - per_shingle) / union
+    by_shared = 2 * (np.exp(-total / 2) - per_shingle - threshold * union * slope)
+    by_other = np.exp(-total / 2) - 2 * threshold * union * slope
+    sizes_part = union * (threshold * by_shared**2 + (1 - threshold) * by_other**2)
+    differing, variance = SAMPLES * mean, SAMPLES * np.maximum(square - mean**2 - sizes_part, 0)
+    # Samples that meet in a bit cancel out in pairs.
+    single = np.exp(-2 * differing / SKETCH_BITS)
+    parity = np.maximum(SKETCH_BITS / 4 * (1 - single**2) - differing * single**2, 0)
+    return SKETCH_BITS / 2 * (1 - single) + SPREADS * np.sqrt(parity + single**2 * variance) + SPARE_BITS
+
+
 def sketch_links(threshold: float) -> Callable[[pa.Table], list[tuple[int, int]]]:
-    low = threshold - SLACK
+    limits = sketch_limits(threshold)
 
     def compare(table: pa.Table) -> list[tuple[int, int]]:
         ids = table["class_id"].to_numpy()
         ids, kept = np.unique(ids, return_index=True)
-        sizes = table["n_shingles"].to_numpy()[kept].astype(float)
-        samples = table["samples"].to_numpy()[kept].astype(float)
+        sizes = np.minimum(table["n_shingles"].to_numpy()[kept], LARGEST)
         rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)[kept]
 
         def alike() -> Iterator[tuple[int, np.ndarray]]:
             for i in range(len(ids) - 1):
                 odd = np.bitwise_count(rows[i + 1 :] ^ rows[i]).sum(1, dtype=np.int64)
-                differing = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * odd / SKETCH_BITS, 1e-3))
-                shared = (samples[i + 1 :] + samples[i] - differing) / 2
-                union = (sizes[i + 1 :] + sizes[i]) / (1 + low)
-                yield i, np.flatnonzero(shared >= low * SAMPLES * -np.expm1(-union / SAMPLES) - 1) + i + 1
+                yield i, np.flatnonzero(odd <= limits[np.minimum(sizes[i + 1 :] + sizes[i], LARGEST)]) + i + 1
 
         return spanning(ids, alike())
 
@@ -259,7 +280,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     buckets = banded.join(shared, "band").select(
         "class_id", "band", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks")
     )
-    sketched = buckets.join(leaders.select("class_id", "n_shingles", "samples", "sketch"), "class_id")
+    sketched = buckets.join(leaders.select("class_id", "n_shingles", "sketch"), "class_id")
     similar = in_blocks(sketched, "band", "blocks").mapInArrow(
         by_group(sketch_links(threshold), ["band", "i", "j"]), "a long, b long"
     )
