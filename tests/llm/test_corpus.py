@@ -214,6 +214,20 @@ def test_licence_statements(spark):
     assert [len(r["detections"] or []) for r in rows] == [2, 1, 0, 0, 1]
 
 
+@pytest.mark.parametrize("space", ["\n", "\r\n * ", " -- \n\n"])
+def test_licence_phrases_over_two_lines(spark, space):
+    phrases = {
+        "CC BY 4.0": "cc-by", "in the public domain": "public-domain", "all rights reserved": "proprietary",
+        "Creative Commons Attribution": "cc-by", "GNU GPL": "gpl", "BSD 2 clause": "bsd-2-clause", "CC0 1.0": "cc0",
+        "MIT License": "mit", "permission to use copy modify and or distribute this software": "isc",
+        "redistribution and use in source and binary forms": "bsd",
+    }
+    texts = [(i, p.replace(" ", space)) for i, p in enumerate(phrases)]
+    rows = licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(phrases.values())
+    assert (rows[0]["n_base"], rows[0]["first_word"], rows[0]["last_word"], rows[0]["base_labels"]) == (1, 0, 0, "cc-by")
+
+
 def test_page_verdicts(spark):
     link = '<a href="http://bad.example/x">x</a>'  # a page that points to a blocked host
     pages = [(1, "http://BAD.example/a?q", ""), (2, "https://friend.example.org/", link), (3, "http://good.test/en/x#y", '<a href="//peer.test">'),

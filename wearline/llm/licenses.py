@@ -85,7 +85,10 @@ FORMS = (
 # Words are runs of letters, digits and characters beyond ASCII.
 IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
-ANY_KEYWORD = r"(?i)licen[cs]e|cc.{1,3}by|cc0|gnu|bsd|public domain|rights reserved|creative commons|permission|redistribution"
+# Every rule and base phrase has one of these; a space stands for any separators.
+ANY_KEYWORD = "(?i)" + (
+    "licen[cs]e|cc by|cc0|gnu|bsd|public domain|rights reserved|creative commons|permission|redistribution"
+).replace(" ", BETWEEN)
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
