@@ -1,4 +1,4 @@
-"""Exact top-k search by BM25 over a sharded inverted index, with block-max WAND pruning.
+"""Exact top-k search by BM25 over a sharded inverted index, with block-max pruning.
 
 Every task cuts the documents it scans into shards. A shard keeps its postings
 in blocks with the largest impact of each, so a query gives every block of
