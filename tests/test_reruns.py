@@ -6,17 +6,20 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from wearline.config import DEFAULT, MEASURE_COLS
 from wearline.operators.labels import label_readings
 from wearline.operators.latest import latest_window_features
+from wearline.operators.rolling import rolling_features
 from wearline.plans import incremental, ingest, preparation, requests
 from wearline.sources import snapshots
 from wearline.sources.joins import join_small
 from wearline.sources.requests import parse_requests
 from wearline.sources.snapshots import SnapshotTable
+from wearline.streaming import jobs
 
 
 def readings(spark, rows):
@@ -33,6 +36,25 @@ def test_second_archive_run_keeps_results(spark, data_root, scratch):
     assert first.count() == n
 
 
+def test_second_default_archive_run_returns_nothing(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    first = ingest.archive_to_features(spark, tables)
+    n = first.count()
+    assert n > 0 and ingest.archive_to_features(spark, tables).count() == 0 and first.count() == n
+
+
+@pytest.mark.parametrize("folder", [True, False])
+def test_streams_read_only_their_table(spark, data_root, scratch, folder):
+    stored = spark.read.parquet(os.path.join(data_root, "sf0.001", "readings.parquet"))
+    expected = stored.distinct().count()
+    if folder:
+        stored.repartition(2).write.parquet(f"{scratch}/readings.parquet")
+    else:
+        pq.write_table(stored.toArrow(), f"{scratch}/readings.parquet")
+    stored.withColumn("cycle", F.col("cycle") + 1000).write.parquet(f"{scratch}/readings.parquet_old")
+    assert expected > 0 and jobs.reading_ingest_stream(spark, scratch).count() == expected
+
+
 def test_second_ingest_returns_nothing(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     assert ingest.ingest_sensor_archives(spark, tables).count() > 0
@@ -51,12 +73,14 @@ def test_every_body_gives_one_row(spark):
         '{"engine_id": 1, "features": {"a": 1' + "0" * 400 + "}}",
         '{"engine_id": 1, "features": {"\\ud800": 1}}',
         "[" * 100_000,
+        '{"engine_id": 1, "features": {"a": -' + "7" * 5000 + ', "b": 2}}',
         "{",
         None,
     ]
     rows = parse_requests(spark.createDataFrame(list(enumerate(bodies)), "request_id bigint, body string").coalesce(1))
     found = {r["request_id"]: r for r in rows.collect()}
-    assert [found[i]["status"] for i in range(6)] == ["ok", "ok"] + ["malformed"] * 4
+    assert [found[i]["status"] for i in range(7)] == ["ok", "ok", "malformed", "malformed", "ok", "malformed", "malformed"]
+    assert found[4]["features"] == {"a": float("-inf"), "b": 2.0}
     assert found[0]["engine_id"] == json.loads(bodies[0])["engine_id"]
     assert found[1]["features"] == {"a": float("inf")}
 
@@ -102,14 +126,47 @@ def test_stopped_merge_leaves_table_and_merge_writes_touched_engines_only(spark,
     assert {r[0] for r in written.select("engine_id").collect()} == {1, 3, None}
 
 
-def test_compaction_keeps_rows_and_tag(spark, scratch, monkeypatch):
-    monkeypatch.setattr(snapshots, "COMPACT_AFTER", 2)
+def test_merged_commits_keep_rows_and_tag(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "TIER_COMMITS", 2)
+    monkeypatch.setattr(snapshots, "KEEP_SECONDS", 0)
+    table = SnapshotTable(spark, f"{scratch}/rows")
+    table.replace(spark.createDataFrame([(i, 0) for i in range(100, 200)], "engine_id bigint, value bigint"))
+    expected = {(i, 0) for i in range(100, 200)}
+    for batch in range(5):
+        rows = [(1, batch), (100 + batch, 1), (batch + 10, 0)]
+        fresh = spark.createDataFrame(rows, "engine_id bigint, value bigint")
+        table.update(fresh, fresh.select("engine_id"), tag=batch)
+        expected = {r for r in expected if r[0] not in (1, 100 + batch)} | set(rows)
+        assert sorted(map(tuple, table.read().collect())) == sorted(expected) and table.tag() == batch
+    folders = os.listdir(f"{scratch}/rows/rows")
+    assert len(folders) == len(os.listdir(f"{scratch}/rows/keys")) < 6
+
+
+def test_many_small_commits_write_little(spark, scratch, monkeypatch):
+    """What is written follows the rows that arrive, not the table's size."""
+    monkeypatch.setattr(snapshots, "TIER_COMMITS", 3)
     table = SnapshotTable(spark, f"{scratch}/rows")
-    for batch in range(4):
-        rows = spark.createDataFrame([(1, batch), (batch + 10, 0)], "engine_id bigint, value bigint")
-        table.update(rows, rows.select("engine_id"), tag=batch)
-    assert sorted(map(tuple, table.read().collect())) == [(1, 3), (10, 0), (11, 0), (12, 0), (13, 0)]
-    assert table.tag() == 3
+    size, batches = 20_000, 9
+    table.replace(spark.range(size).select(F.col("id").alias("engine_id"), F.lit(0).cast("bigint").alias("value")).coalesce(1))
+    for batch in range(batches):
+        fresh = spark.createDataFrame([(batch * 7 + i, batch) for i in range(10)], "engine_id bigint, value bigint").coalesce(1)
+        table.update(fresh, fresh.select("engine_id"), tag=batch)
+    log = spark.read.schema(snapshots.COMMIT).json(f"{scratch}/rows/commits").collect()
+    assert sum(c["size"] for c in log) < size + 20 * batches * 5
+    assert len(table._commits()) < 6 and table.read().count() == size
+
+
+def test_late_readings_revise_only_frames_that_hold_them(spark, scratch, monkeypatch):
+    cfg = DEFAULT.with_(window=4, min_periods=2, sensors=("s_1",), block_cycles=7)
+    history, features = SnapshotTable(spark, f"{scratch}/history"), SnapshotTable(spark, f"{scratch}/features", ("engine_id", "cycle"))
+    batches = [[(1, c) for c in range(0, 60, 2)] + [(2, 5), (2, 6)], [(1, 21), (2, 1)], [(1, 60), (3, 1), (3, 2), (1, 20)]]
+    for i, batch in enumerate(batches):
+        jobs.merge_rolling(history, features, readings(spark, batch), i, cfg)
+    everything = rolling_features(readings(spark, sum(batches, [])), cfg, with_labels=False)
+    found = features.read().drop("received_at")
+    assert sorted(map(str, found.collect())) == sorted(map(str, everything.collect()))
+    sizes = [c["size"] for c in features._commits()]
+    assert sizes[1] <= 2 * (4 + 3)  # rows and keys: the late reading of each engine and the three after it
 
 
 def test_saved_manifest_decides(spark, scratch):

@@ -17,20 +17,28 @@ Scale: work is partitioned by ``(engine keys, cycle block)``. The last
 ``window - 1`` rows of each block are copied to the following blocks whose
 frames reach back into it, so one exchange of the readings suffices and a
 long engine is spread over many tasks. The label join shares that exchange.
+Spark's own sliding windows aggregate every frame from its first row on; here
+``frames`` merges parts of frames, in Arrow batches of the sorted rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from ..config import DEFAULT, STATS, FleetConfig
-from ..functions.columns import finite_or_null
+from ..config import DEFAULT, FleetConfig
 from .blocks import BLK, BlockIndex, block_of, build_block_index, keys_present
+from .frames import sliding_moments
 from .labels import rul_and_label
 
 TARGET = "_target"
 HOME = "_home"
+SERIES = "_series"
 
 
 def _frame_rows(
@@ -55,28 +63,46 @@ def _frame_rows(
     return home.unionByName(tails)
 
 
-def _stat_columns(cfg: FleetConfig, frame) -> tuple[list[Column], Column]:
-    """The 4 statistics per sensor over ``frame``, and the keep condition."""
-    stats: list[Column] = []
-    complete = F.lit(True)
-    for s in cfg.sensors:
-        v = F.col(f"_v_{s}")
-        n = F.count(v).over(frame)
-        lo = F.min(v).over(frame)
-        hi = F.max(v).over(frame)
-        avg = F.avg(v).over(frame)
-        sd = F.stddev_samp(v).over(frame)
-        ok = n >= F.lit(max(cfg.min_periods, 2))  # one value has no std
-        values = {
-            "mean": F.when(ok, F.when(lo == hi, lo).otherwise(avg)),
-            "std": F.when(ok, sd),
-            "min": F.when(ok, lo),
-            "max": F.when(ok, hi),
-        }
-        for stat in STATS:
-            stats.append(values[stat].alias(f"{s}_{stat}_w{cfg.window}"))
-        complete = complete & ok
-    return stats, complete
+def cycles_changed(readings: DataFrame, new: str, cfg: FleetConfig = DEFAULT, tie: str = "received_at") -> DataFrame:
+    """``engine_id`` and ``cycle`` of all rows whose frame holds a reading that
+    the boolean column ``new`` marks: the reading itself and those up to
+    ``window - 1`` places after it."""
+    k, ties = ["engine_id"], cfg.frame_order(tie)
+    base = readings.where(keys_present(k)).select(*k, "cycle", *ties, new, block_of(F.col("cycle"), cfg).alias(BLK))
+    frame = Window.partitionBy(*k, TARGET).orderBy("cycle", *ties).rowsBetween(-(cfg.window - 1), 0)
+    rows = _frame_rows(base, k, tie, cfg, build_block_index(readings, k, cfg))
+    return rows.select(*k, "cycle", HOME, F.max(new).over(frame).alias("_changed")).where(F.col(HOME) & F.col("_changed")).select(*k, "cycle").distinct()
+
+
+def _frame_statistics(
+    cfg: FleetConfig, kept: list[str]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the statistics to sorted rows; returns ``kept`` and the statistics of
+    the home rows that have them all. Frames reach back into earlier batches."""
+    least = max(cfg.min_periods, 2)  # one value has no std
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, series = np.empty((0, len(cfg.sensors))), np.empty(0, np.int64)
+        for batch in batches:
+            if not len(batch):
+                continue
+            before = len(series)
+            own = np.stack([batch[s].to_numpy(zero_copy_only=False) for s in cfg.sensors], 1)
+            values = np.concatenate([values, own])
+            series = np.concatenate([series, batch[SERIES].to_numpy()])
+            found = sliding_moments(values, np.append(True, series[1:] != series[:-1]), cfg.window).at(slice(before, None))
+            whole = (found.count >= least).all(1) & batch[HOME].to_numpy(zero_copy_only=False)
+            count, mean, squares, low, high = found.at(whole)
+            std = np.sqrt(squares / (count - 1))
+            statistics = np.stack([np.where(low == high, low, mean), std, low, high], 2).reshape(len(mean), -1)
+            rows = batch.select(kept).filter(pa.array(whole))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, *[pa.array(c) for c in np.ascontiguousarray(statistics.T)]], names=[*kept, *cfg.feature_names()]
+            )
+            tail = max(0, len(series) - cfg.window + 1)
+            values, series = values[tail:], series[tail:]
+
+    return run
 
 
 def rolling_features(
@@ -105,24 +131,20 @@ def rolling_features(
         *[c for c in carry if c not in k + ["cycle"] + ties],
         block_of(F.col("cycle"), cfg).alias(BLK),
     )
-    # Placed first, so that values are shuffled once and cleaned where they are used.
-    placed = _frame_rows(base, k, tie, cfg, index).repartition(*k, TARGET)
-    rows = placed.select("*", *[finite_or_null(F.col(s)).alias(f"_v_{s}") for s in cfg.sensors])
+    rows = _frame_rows(base, k, tie, cfg, index).repartition(*k, TARGET)
     if with_labels:
         last = index.table.select(*k, F.col(BLK).alias(TARGET), "last_cycle")
         rows = rows.join(last, on=k + [TARGET], how="inner")
-    frame = (
-        Window.partitionBy(*k, TARGET)
-        .orderBy("cycle", *ties)
-        .rowsBetween(-(cfg.window - 1), 0)
-    )
-    stats, complete = _stat_columns(cfg, frame)
     labels = rul_and_label(cfg.horizon) if with_labels else []
     carried = [c for c in carry if c not in k + ["cycle"]]
-    out = rows.select(
-        *k, "cycle", *labels, *carried, F.col(HOME), complete.alias("_complete"), *stats
-    )
-    return out.where(F.col(HOME) & F.col("_complete")).drop(HOME, "_complete")
+    placed = rows.sortWithinPartitions(*k, TARGET, "cycle", *ties)
+    kept = [*k, "cycle", *labels, *carried]
+    values = [s for s in cfg.sensors if s not in carried]
+    series = placed.select(*kept, *values, HOME, F.xxhash64(*k, TARGET).alias(SERIES))
+    schema = StructType(series.schema.fields[: len(kept)])
+    for name in cfg.feature_names():
+        schema = schema.add(name, DoubleType())
+    return series.mapInArrow(_frame_statistics(cfg, schema.names[: len(kept)]), schema)
 
 
 def as_feature_array(features: DataFrame, cfg: FleetConfig = DEFAULT, keep: list[str] | None = None) -> DataFrame:

@@ -38,6 +38,12 @@ PARSED_TYPE = T.StructType(
 )
 
 
+def _whole(digits: str) -> int | float:
+    """A whole number of any length. Python refuses to read very long ones as an
+    integer; as a float they are infinite, like 1e400."""
+    return int(digits) if len(digits) < 1000 else float(digits)
+
+
 def _number(v) -> float | None:
     if isinstance(v, bool) or v is None:
         return None
@@ -58,7 +64,7 @@ def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list |
     text, is malformed.
     """
     try:
-        obj = json.loads(body)
+        obj = json.loads(body, parse_int=_whole)
     except (TypeError, ValueError, RecursionError):
         return False, None, None, None
     if not isinstance(obj, dict):

@@ -4,7 +4,13 @@ Every commit writes only the rows it brings, and the keys whose earlier rows
 they replace, into folders of its own. The commit counts once its record, one
 small JSON file, is written; a run stopped before that leaves the previous
 table in place. A reader takes the rows of each key from its latest replacement
-on. After ``COMPACT_AFTER`` commits the current rows are written as one.
+on.
+
+Commits are merged in tiers: once ``TIER_COMMITS`` of the latest ones are of a
+size, their current rows become one commit. The next tier is ``TIER_COMMITS``
+times as large, so a row is written again only a few times, however many commits
+follow it, and a reader opens few of them. Folders that a merge replaced stay
+for ``KEEP_SECONDS``; then the run that wrote them removes them.
 
 Folders are bucketed by the first key column, so reading a few engines opens
 only their buckets. The number of buckets follows the table's size.
@@ -14,6 +20,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,8 +32,10 @@ from .tables import if_present
 
 BUCKET, VERSION = "_bucket", "_version"
 ROWS_PER_BUCKET = 5_000_000
-COMPACT_AFTER = 30
-COMMIT = "version bigint, folder string, whole boolean, buckets bigint, tag bigint, columns string"
+TIER_COMMITS = 8
+KEEP_SECONDS = 3600
+# A commit stands for those from version ``since`` on; the first one of a table has 0.
+COMMIT = "version bigint, since bigint, folder string, size bigint, buckets bigint, tag bigint, columns string"
 
 
 class SnapshotTable:
@@ -37,14 +46,20 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self._written: set[str] = set()
+        self._replaced: list[tuple[float, str]] = []
 
     def _commits(self) -> list[Row]:
         """Commits the current table consists of, oldest first."""
         log = if_present(lambda: self.spark.read.schema(COMMIT).json(f"{self.root}/commits"))
         if log is None:
             return []
-        base = log.where("whole").agg(F.max("version")).first()[0] or 0
-        return log.where(F.col("version") >= base).orderBy("version").collect()
+        base = log.where("since = 0").agg(F.max("version")).first()[0] or 0
+        current: list[Row] = []
+        for commit in log.where(F.col("version") >= base).orderBy(F.desc("version")).collect():
+            if not current or commit["version"] < current[-1]["since"]:
+                current.append(commit)
+        return current[::-1]
 
     def tag(self) -> int | None:
         """The tag of the latest commit, such as the last applied stream batch."""
@@ -60,6 +75,19 @@ class SnapshotTable:
         paths = [f"{base}/commit={c['folder']}" for c in commits]
         return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
+    def _replaced_keys(self, commits: list[Row]) -> DataFrame:
+        columns = StructType.fromJson(json.loads(commits[-1]["columns"]))
+        return self._load("keys", commits, StructType([columns[k] for k in self.keys]))
+
+    def _rows(self, commits: list[Row], chosen: Column) -> DataFrame:
+        """The rows of ``commits`` that none of the later ones among them replaced."""
+        columns = StructType.fromJson(json.loads(commits[-1]["columns"]))
+        rows = self._load("rows", commits, columns).where(chosen)
+        if len(commits) > 1:
+            latest = self._replaced_keys(commits[1:]).where(chosen).groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
+            rows = join_small(rows, latest, self.keys, "left").where(F.col("_latest").isNull() | (F.col(VERSION) >= F.col("_latest")))
+        return rows.select(*columns.names)
+
     def read(self, engines: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or None before the first commit. With ``engines``
         only the buckets that hold their first key column are read; these hold
@@ -67,24 +95,16 @@ class SnapshotTable:
         commits = self._commits()
         if not commits:
             return None
-        columns = StructType.fromJson(json.loads(commits[-1]["columns"]))
-        rows = self._load("rows", commits, columns)
         # Bucket counts only change when the whole table is written.
         chosen = F.lit(True)
         if engines is not None:
             found = engines.select(self._bucket(commits[-1]["buckets"])).distinct().collect()
             chosen = F.col(BUCKET).isin([r[0] for r in found])
-        rows = rows.where(chosen)
-        later = [c for c in commits if not c["whole"]]
-        if later:
-            keys = StructType([columns[k] for k in self.keys])
-            latest = self._load("keys", later, keys).where(chosen).groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
-            rows = join_small(rows, latest, self.keys, "left").where(F.col("_latest").isNull() | (F.col(VERSION) >= F.col("_latest")))
-        return rows.select(*columns.names)
+        return self._rows(commits, chosen)
 
     def replace(self, rows: DataFrame, tag: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, None, True, max(1, math.ceil(rows.count() / ROWS_PER_BUCKET)), tag)
+        self._commit(rows, None, 0, rows.count(), tag)
 
     def update(self, rows: DataFrame, replaced: DataFrame | None = None, tag: int | None = None) -> None:
         """Add ``rows``; earlier rows with a key in ``replaced`` go."""
@@ -92,19 +112,54 @@ class SnapshotTable:
         if not commits:
             self.replace(rows, tag)
             return
-        self._commit(rows, replaced, False, commits[-1]["buckets"], tag)
-        if len(commits) >= COMPACT_AFTER:
-            self.replace(self.read(), tag)
-
-    def _commit(self, rows: DataFrame, replaced: DataFrame | None, whole: bool, buckets: int, tag: int | None) -> None:
+        self._commit(rows, replaced, commits[-1]["version"] + 1, None, tag)
+        while self._merge_tier():
+            pass
+
+    def _merge_tier(self) -> bool:
+        """Write the latest commits of one tier as one, if there are enough."""
+        commits, young = self._commits(), []
+        tier = _tier(commits[-1])
+        while commits and _tier(commits[-1]) <= tier:
+            young.insert(0, commits.pop())
+        if len(young) < TIER_COMMITS:
+            return False
+        since = young[0]["since"]
+        keys = self._replaced_keys(young).select(*self.keys).distinct() if since else None
+        self._commit(self._rows(young, F.lit(True)), keys, since, sum(c["size"] for c in young), young[-1]["tag"])
+        now = time.time()
+        self._replaced += [(now, c["folder"]) for c in young if c["folder"] in self._written]
+        while self._replaced and now - self._replaced[0][0] >= KEEP_SECONDS:
+            self._remove(self._replaced.pop(0)[1])
+        return True
+
+    def _remove(self, folder: str) -> None:
+        """Remove a folder that this object wrote."""
+        self._written.remove(folder)
+        for part in ("rows", "keys"):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{part}/commit={folder}")
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    def _commit(self, rows: DataFrame, replaced: DataFrame | None, since: int, whole: int | None, tag: int | None) -> None:
+        """Write one commit. ``whole`` is the table's number of rows, or a bound
+        of it, when ``since`` is 0."""
         commits = self._commits()
         version = commits[-1]["version"] + 1 if commits else 1
+        buckets = commits[-1]["buckets"] if since else max(1, math.ceil(whole / ROWS_PER_BUCKET))
         folder = uuid.uuid4().hex
         if replaced is None:
             replaced = rows.select(*self.keys).limit(0)
+        self._written.add(folder)
+        size = 0
         for part, df in (("rows", rows), ("keys", replaced.select(*self.keys))):
             # Rebalancing gives a bucket few files and splits one that is large.
             placed = df.withColumn(VERSION, F.lit(version).cast("bigint")).withColumn(BUCKET, self._bucket(buckets))
-            placed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.root}/{part}/commit={folder}")
-        record = [(version, folder, whole, buckets, tag, rows.schema.json())]
+            path = f"{self.root}/{part}/commit={folder}"
+            placed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
+            size += self.spark.read.schema(placed.schema).parquet(path).count()
+        record = [(version, since, folder, size, buckets, tag, rows.schema.json())]
         self.spark.createDataFrame(record, COMMIT).coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
+
+def _tier(commit: Row) -> int:
+    return int(math.log(max(commit["size"], 1), TIER_COMMITS))

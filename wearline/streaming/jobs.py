@@ -13,8 +13,8 @@ a stop and restart neither loses nor repeats a row's output:
   replayed batch that was already committed is skipped.
 
 Per-engine state is bounded: the latest window keeps at most ``window`` rows
-per engine; the rolling stream recomputes only the frames at or after the
-earliest new cycle of each engine, with ``window - 1`` rows of context.
+per engine; the rolling stream writes only the feature rows whose frames hold
+a new reading.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ..config import DEFAULT, DEFAULT_MODEL_VERSION, FleetConfig
 from ..operators.deployed import LinearModel, load_deployed
 from ..operators.latest import last_n_cycles, latest_window_features
 from ..operators.requests import score_parsed
-from ..operators.rolling import as_feature_array, rolling_features
+from ..operators.rolling import as_feature_array, cycles_changed, rolling_features
 from ..plans.deployed import score_latest
 from ..session import checkpoint_cut, job_dir
 from ..sources.joins import join_small
@@ -47,11 +47,16 @@ RESPONSE_SCHEMA = (
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over a stored table (a file or a folder of files)."""
+    """A file stream over a stored table (a file or a folder of files).
+
+    A stream opens a single file only through a pattern, so the last letter is
+    given as one; no other name matches it.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(tables, name) + "*")
+    path = table_path(tables, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(df: DataFrame, sink, checkpoint: str) -> None:
@@ -123,13 +128,15 @@ def score_request_stream(
 
 def run_reading_ingest(spark: SparkSession, source: DataFrame, folder: str) -> SnapshotTable:
     """Append each distinct reading once to ``clean``, however late a repeat
-    arrives. A batch is compared with the buckets of its own engines only."""
-    clean = SnapshotTable(spark, f"{folder}/clean")
+    is delivered. Repeats have equal arrival times, so the table is stored by
+    arrival day, and a batch is compared with the buckets of its own days only."""
+    clean = SnapshotTable(spark, f"{folder}/clean", keys=("arrival_day",))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if _applied(clean, batch_id):
             return
-        fresh, stored = batch.dropDuplicates(), clean.read(batch.select("engine_id"))
+        fresh = batch.dropDuplicates().withColumn("arrival_day", F.to_date("received_at"))
+        stored = clean.read(fresh.select("arrival_day"))
         if stored is not None:
             seen = stored.select(*[F.col(c).alias(f"_e_{c}") for c in READING_COLS])
             fresh = fresh.join(seen, [fresh[c].eqNullSafe(seen[f"_e_{c}"]) for c in READING_COLS], "left_anti")
@@ -145,7 +152,7 @@ def reading_ingest_stream(
     """Readings ingested continuously into a table without exact repeats."""
     folder = job_dir(spark, "reading_ingest_stream", out_dir)
     clean = run_reading_ingest(spark, stream_table(spark, tables, "readings", READING_SCHEMA, max_files), folder)
-    return _current(clean, READING_SCHEMA)
+    return _current(clean, READING_SCHEMA).select(*READING_COLS)
 
 
 # --- latest window per engine ----------------------------------------------------
@@ -236,25 +243,24 @@ def merge_rolling(
     history: SnapshotTable, features: SnapshotTable, batch: DataFrame, batch_id: int, cfg: FleetConfig
 ) -> None:
     """Append a batch to the reading history and revise the feature rows whose
-    frames it may change: for each touched engine, rows from its earliest new
-    cycle on, recomputed with ``window - 1`` earlier rows as context."""
+    frames it changes: those of new readings and of the ``window - 1`` readings
+    after each. All rows of such a cycle are written anew."""
     new = batch.where(F.col("engine_id").isNotNull() & F.col("cycle").isNotNull()).select(*READING_COLS)
     if not _applied(features, batch_id):
         first_new = checkpoint_cut(new.groupBy("engine_id").agg(F.min("cycle").alias("_from")))
         stored = history.read(first_new)
-        region = rows = new
+        rows = new.withColumn("_new", F.lit(True))
         if stored is not None:
             old = join_small(stored, first_new, ["engine_id"])
-            region = old.where(F.col("cycle") >= F.col("_from")).select(*READING_COLS).unionByName(new)
+            later = old.where(F.col("cycle") >= F.col("_from")).select(*READING_COLS)
             before = old.where(F.col("cycle") < F.col("_from")).select(*READING_COLS)
-            rows = region.unionByName(last_n_cycles(before, cfg.window - 1, cfg).drop("position"))
-        fresh = join_small(
-            rolling_features(rows, cfg, carry=("received_at",), with_labels=False), first_new, ["engine_id"]
-        ).where(F.col("cycle") >= F.col("_from"))
+            context = last_n_cycles(before, cfg.window - 1, cfg).drop("position")
+            rows = rows.unionByName(later.unionByName(context).withColumn("_new", F.lit(False)))
+        changed = checkpoint_cut(cycles_changed(rows, "_new", cfg))
+        fresh = rolling_features(rows, cfg, carry=("received_at",), with_labels=False)
         features.update(
-            fresh.select("engine_id", "cycle", "received_at", *cfg.feature_names()),
-            region.select("engine_id", "cycle").distinct(),
-            tag=batch_id,
+            join_small(fresh, changed, ["engine_id", "cycle"], "left_semi").select("engine_id", "cycle", "received_at", *cfg.feature_names()),
+            changed, tag=batch_id,
         )
     if not _applied(history, batch_id):
         history.update(new, tag=batch_id)
