@@ -7,12 +7,13 @@ import zipfile
 from datetime import datetime
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from wearline.operators.deployed import LinearModel
 from wearline.operators.requests import missing_check, ordered_vector, score_parsed, strict_check
 from wearline.sources import archives
-from wearline.sources.archives import archive_lines, archive_members, distinct_archives
+from wearline.sources.archives import archive_lines, archive_members, packed_members
 from wearline.sources.requests import decode_body, parse_requests
 from wearline.sources.text import parse_lines, width_report
 
@@ -60,8 +61,8 @@ def test_large_identifiers_in_text_stay_exact(spark):
 
 def test_archive_lines_number_on_across_frames():
     text = "".join(f"{i}\r\n" for i in range(archives.LINES_PER_FRAME)) + "\x85\n\nlast"
-    row = pd.DataFrame({"archive_path": ["a"], "modification_time": [None], "content": [_zip({"train_1.txt": text})]})
-    frames = list(archives._lines(iter([row])))
+    row = pd.DataFrame({"path": ["a"], "modification_time": [None], "content": [_zip({"train_1.txt": text})]})
+    frames = list(archives._lines(archives._members(iter([row]))))
     assert [len(f) for f in frames] == [archives.LINES_PER_FRAME, 3]
     assert list(frames[1]["line"]) == ["\x85", "", "last"]
     assert frames[1]["line_no"].iloc[0] == archives.LINES_PER_FRAME + 1
@@ -84,7 +85,7 @@ def test_archives_expand_data_members_once(spark):
     )
     members = {r["member"]: (r["is_data"], r["lines"]) for r in archive_members(df).collect()}
     assert members == {"b/train_01.txt": (True, 2), "b/notes.txt": (False, None), "train_02.txt": (True, 1)}
-    lines = sorted((r["member"], r["line_no"], r["line"]) for r in archive_lines(distinct_archives(df)).collect())
+    lines = sorted((r["member"], r["line_no"], r["line"]) for r in archive_lines(df).collect())
     assert lines == [("b/train_01.txt", 1, "1 1\r"), ("b/train_01.txt", 2, "1 2"), ("train_02.txt", 1, "x")]
 
 
@@ -103,6 +104,22 @@ BODIES = [
 ]
 
 
+@pytest.mark.parametrize("packing", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_members_of_one_archive_are_rows_of_their_own(spark, packing, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE", 100)
+    texts = {"train_1.txt": "1 2\n" * 3000, "train_2.txt": "", "notes.txt": "x"}
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", packing) as zf:
+        for name, text in texts.items():
+            zf.writestr(name, text)
+    df = spark.createDataFrame([("a", None, buf.getvalue())] * 2, "path string, modification_time timestamp, content binary")
+    assert sorted((r["member"], r["is_data"]) for r in packed_members(df).collect()) == [
+        ("notes.txt", False), ("train_1.txt", True), ("train_2.txt", True)
+    ]
+    row = pd.DataFrame({"path": ["a"], "modification_time": [None], "content": [buf.getvalue()]})
+    assert sum(len(f) for f in archives._lines(archives._members(iter([row]))) if f["member"].iloc[0] == "train_1.txt") == 3000
+
+
 def test_decode_body_rules():
     assert decode_body('{"engine_id": 1, "features": {"x": Infinity}}')[0]
     assert not decode_body('{"engine_id": true, "features": {}}')[0]

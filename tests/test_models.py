@@ -135,3 +135,25 @@ def test_fit_refuses_single_class(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "f1 double, will_fail_within_horizon bigint")
     with pytest.raises(ValueError):
         T.fit_logistic(df, ["f1"], DEFAULT, "test")
+
+
+def test_auc_equals_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    risks = np.concatenate([rng.random(300), np.round(rng.random(300), 2), rng.random(200) * 1e-9, 0.5 + rng.random(200) * 1e-6, [0.0, 1.0]])
+    labels = (rng.random(len(risks)) < 0.2 + 0.5 * risks).astype(int)
+    positive, negative = risks[labels == 1][:, None], risks[labels == 0][None]
+    expected = ((positive > negative) + 0.5 * (positive == negative)).mean()
+    rows = [(float(r), int(y), g) for r, y in zip(risks, labels) for g in ("a", "b")]
+    scored = spark.createDataFrame(rows, "failure_risk double, will_fail_within_horizon bigint, model string")
+    found = M.roc_auc(scored, ["model"]).collect()
+    assert [r["roc_auc"] for r in found] == pytest.approx([expected] * 2, abs=1e-12) and found[0]["positives"] == labels.sum()
+
+
+def test_scaling_constants_equal_numpy(spark):
+    rng = np.random.default_rng(7)
+    values = np.stack([rng.normal(1e6, 1e-3, 500), np.full(500, 14.62), rng.exponential(2, 500)], 1)
+    features = spark.createDataFrame(values.tolist(), "a double, b double, c double").repartition(5)
+    rows = T.scaling_stats(features, ["a", "b", "c"]).orderBy("position").collect()
+    assert [r["center"] for r in rows] == pytest.approx(values.mean(0), rel=1e-14)
+    assert [r["std"] for r in rows] == pytest.approx([values[:, 0].std(), 0, values[:, 2].std()], rel=1e-9)
+    assert (rows[1]["center"], rows[1]["std"], rows[1]["scale"]) == (14.62, 0.0, 1.0)

@@ -42,6 +42,14 @@ class Moments(NamedTuple):
             np.minimum(self.low, other.low), np.maximum(self.high, other.high),
         )
 
+    def together(self, axis: int) -> "Moments":
+        """All entries along ``axis`` merged into one."""
+        count = self.count.sum(axis)
+        mean = (self.mean * self.count).sum(axis) / np.maximum(count, 1)
+        apart = self.mean - np.expand_dims(mean, axis)
+        squares = (self.squares + self.count * apart * apart).sum(axis)
+        return Moments(count, mean, squares, self.low.min(axis), self.high.max(axis))
+
     def at(self, index) -> "Moments":
         return Moments(*[part[index] for part in self])
 

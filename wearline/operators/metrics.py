@@ -4,6 +4,7 @@ F1, exact and approximate ROC AUC, the ROC curve and a threshold sweep.
 Counts are one pass of partial aggregation. The exact AUC and the ROC curve
 need, for each distinct score, the number of positive and negative rows
 scoring below it: a running sum over all distinct scores, taken range by range.
+The AUC cuts ranges by the scores' leading bits, which needs no look at them first.
 
 Functions with ``by`` evaluate every value of those columns on its own, such as
 several models over the same rows.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import safe_ratio
@@ -22,6 +23,7 @@ from .running import running
 
 LABEL = "will_fail_within_horizon"
 RISK = "failure_risk"
+RANGE_BITS = 12
 
 
 def confusion_counts(
@@ -99,10 +101,13 @@ def rows_below(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def exact_auc(below: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: roc_auc (ties count half; NULL if a class is empty),
     positives and negatives."""
-    totals = below.groupBy(*by).agg(
-        F.sum("pos").alias("positives"),
-        F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins"),
+    return _auc(below, F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0), by)
+
+
+def _auc(classes: DataFrame, wins: Column, by: Sequence[str]) -> DataFrame:
+    """``wins`` counts the pairs in which a row's positives score higher."""
+    totals = classes.groupBy(*by).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("_wins")
     )
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return totals.select(
@@ -114,8 +119,22 @@ def exact_auc(below: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ROC AUC of scored rows, as ``exact_auc``."""
-    return exact_auc(rows_below(score_classes(scored, by=by), by), by)
+    """The exact ROC AUC of scored rows, as ``exact_auc``.
+
+    Scores are dealt into ranges by their leading bits, so only scores of one
+    range are sorted together. Ranges are few, and their totals give the rows
+    that score below each.
+    """
+    # Adding and taking off a multiple rounds a score to its first RANGE_BITS bits.
+    lifted = F.col("score") * F.lit(2.0 ** (53 - RANGE_BITS) + 1)
+    classes = score_classes(scored, by=by).withColumn("range", lifted - (lifted - F.col("score")))
+    lower = Window.partitionBy(*by, "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    inside = classes.withColumn("neg_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    wins = F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0))
+    ranges = inside.groupBy(*by, "range").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), wins.alias("inside"))
+    before = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    below = ranges.withColumn("neg_below", F.coalesce(F.sum("neg").over(before), F.lit(0)))
+    return _auc(below, F.col("inside") + F.col("pos").cast("double") * F.col("neg_below"), by)
 
 
 def roc_points(below: DataFrame, positives: int, negatives: int) -> DataFrame:

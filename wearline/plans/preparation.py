@@ -78,10 +78,13 @@ def write_feature_table(
     spark: SparkSession, features: DataFrame, folder: str, cfg: FleetConfig = DEFAULT
 ) -> tuple[str, str]:
     """Write the wide feature table (``features_w{window}``) and its manifest,
-    clustered by engine so a later per-engine read touches few files."""
+    clustered by engine and with a Bloom filter over engines, so a later
+    per-engine read touches few files."""
     table_at = f"{folder}/features_w{cfg.window}"
     manifest_at = f"{folder}/feature_manifest_w{cfg.window}"
-    features.sortWithinPartitions("engine_id", "cycle").write.mode("overwrite").parquet(table_at)
+    features.sortWithinPartitions("engine_id", "cycle").write.mode("overwrite").option(
+        "parquet.bloom.filter.enabled#engine_id", True
+    ).parquet(table_at)
     write_manifest(spark, [c for c in features.columns if c not in FEATURE_ID_COLS], manifest_at)
     return table_at, manifest_at
 
@@ -148,10 +151,12 @@ def engine_lookup(spark: SparkSession, tables: str, ids: Sequence[int] | None =
     if ids is None:
         first = readings.select("engine_id").dropna().distinct().orderBy("engine_id").limit(10)
         ids = [r["engine_id"] for r in first.collect()]
-    wanted = spark.createDataFrame([(i,) for i in {*ids} - {None}], "engine_id bigint")
+    ids = sorted({*ids} - {None})
+    wanted = spark.createDataFrame([(i,) for i in ids], "engine_id bigint")
     folder = job_dir(spark, "engine_lookup", out_dir)
-    wanted.join(readings, "engine_id", "left_anti").write.parquet(f"{folder}/unknown_ids")
-    return readings.join(wanted, "engine_id", "left_semi")
+    found = readings.where(F.col("engine_id").isin(ids))  # reaches the scan, which skips files without these ids
+    wanted.join(found.select("engine_id").distinct(), "engine_id", "left_anti").write.parquet(f"{folder}/unknown_ids")
+    return found
 
 
 def feature_matrix(
