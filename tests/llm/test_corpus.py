@@ -83,6 +83,13 @@ def test_exact_groups(docs):
     assert exact_dedup.drop_duplicates(docs).count() == len(groups)
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a b", "x"), (1, "a  b", "y"), (1, "a b", "x"), (2, "a b", "z"), (2, "unique", "z"), (3, None, "n"), (None, "", "n"), (None, "c", "n"), (None, "c", "n")]
+    kept = exact_dedup.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted(((r["doc_id"] or 0, " ".join((r["text"] or "").split())) for r in kept.collect())) == [(0, "c"), (1, "a b"), (2, "unique"), (3, "")]
+
+
 @pytest.mark.parametrize("members", [2048, 2])
 def test_near_duplicates(docs, members, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", members)
@@ -241,6 +248,28 @@ def test_page_verdicts(spark):
     }
 
 
+def test_distrust_follows_a_long_chain(spark):
+    hosts = [f"h{i}.test" for i in range(21)]  # each links to the next, and the last is blocked
+    pages = [(i, f"http://{h}/", f'<a href="http://{n}/">') for i, (h, n) in enumerate(zip(hosts, [*hosts[1:], "none.test"]))]
+    pages = [(i, u.replace(".test", f".t{i}"), h.replace(".test", f".t{i + 1}")) for i, u, h in pages]  # no common parent domain
+    rows = url_trust.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [("h20.t20/", "block")]).collect()
+    assert {r["verdict"] for r in rows} == {"block"} and len(rows) == 21
+
+
+def test_ranks_equal_linear_solution(spark):
+    rng = np.random.default_rng(9)
+    weights = rng.integers(0, 3, (12, 12)) * (rng.random((12, 12)) < 0.4)
+    weights[3] = 0  # a host without links
+    edges = [("g", str(i), str(j), int(w)) for (i, j), w in np.ndenumerate(weights) if w]
+    start = rng.random(12)
+    start /= start.sum()
+    shares = weights / np.maximum(weights.sum(1, keepdims=True), 1)
+    expected = np.linalg.solve(np.eye(12) - 0.85 * shares.T, 0.15 * start)
+    seeds = spark.createDataFrame([("g", str(i), float(s)) for i, s in enumerate(start)], "graph string, host string, start double")
+    found = url_trust.spread(spark.createDataFrame(edges, "graph string, source string, target string, weight long"), seeds, 1e-8).collect()
+    assert {r["host"]: r["rank"] for r in found} == pytest.approx({str(i): e for i, e in enumerate(expected)}, abs=1e-8)
+
+
 @pytest.mark.parametrize(("scores", "label"), [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, data_root, scores, label):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))

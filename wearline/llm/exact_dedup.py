@@ -62,7 +62,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another document already has. Rows
-    without a doc_id are not removed, since nothing names them."""
-    dropped = duplicate_groups(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One row of ``docs`` for each text, with all its columns: the one with the
+    smallest doc_id. Of rows that also share the doc_id any one stays."""
+    found = duplicate_groups(docs).groupBy("doc_id", "text_sha256", "kept").agg(F.count("*").alias("rows"))
+    marks = stage(found.filter("not kept or rows > 1").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), F.col("kept").alias("_repeated")
+    ), "dropped")
+    # Only a few rows need more than their doc_id to tell whether they stay.
+    sha = F.sha2(normalised(docs["text"]).cast("binary"), 256)
+    own = docs["doc_id"].eqNullSafe(marks["_id"]) & (sha == marks["_sha"])
+    rest = docs.join(marks, own, "left_anti")
+    repeated = marks.filter("_repeated")
+    if repeated.isEmpty():
+        return rest
+    whole = F.struct(*[docs[c] for c in docs.columns])
+    once = docs.join(repeated, own, "inner").groupBy("_id", "_sha").agg(F.first(whole).alias("row"))
+    return rest.unionByName(once.select("row.*"))

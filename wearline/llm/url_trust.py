@@ -3,14 +3,14 @@
 Rules decide the pages they fit. Trust then starts at hosts with allowed pages
 and follows links, as personalised PageRank; distrust starts at hosts with
 blocked pages and follows links backwards, to the hosts that point there. Other
-pages are blocked when their host is more distrusted than trusted.
+pages are blocked when their host is clearly more distrusted than trusted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import attach_groups, stage
@@ -20,9 +20,8 @@ Rule = tuple[str, str]  # ("example.net/en/", "allow"): host, then the start of
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 FOLLOW = 0.85
-ROUNDS = 12
-STEPS_STORED = 4
-MARGIN = 0.0
+STEPS_STORED = 8
+MARGIN = 0.001  # by how much of an average blocked host's start distrust has to exceed trust
 
 
 def ascii_lower(text: Column) -> Column:
@@ -65,22 +64,32 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: rows (host, rank) that sum to at most 1. ``seeds``
-    has (host, start) with starts that sum to 1. Rank that reaches a host
-    without links ends there."""
-    out = edges.groupBy("source").agg(F.sum("weight").alias("all"))
-    shares = stage(edges.join(out, "source").select("source", "target", (F.col("weight") / F.col("all")).alias("share")), "shares")
-    ranks = seeds.select("host", F.col("start").alias("rank"))
-    restart = seeds.select("host", (F.col("start") * (1 - FOLLOW)).alias("rank"))
-    for step in range(1, rounds + 1):
-        passed = ranks.join(shares, ranks["host"] == shares["source"]).select(
-            F.col("target").alias("host"), (F.col("rank") * F.col("share") * FOLLOW).alias("rank")
-        )
-        ranks = passed.unionByName(restart).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % STEPS_STORED == 0 or step == rounds:
-            ranks = stage(ranks, "ranks")
-    return ranks
+def spread(edges: DataFrame, seeds: DataFrame, least: float) -> DataFrame:
+    """Personalised PageRank over several graphs at once: rows (graph, host,
+    rank) that sum to at most 1 in each graph. ``edges`` has (graph, source,
+    target, weight), and ``seeds`` (graph, host, start) with starts that sum to 1.
+    Rank that reaches a host without links ends there.
+
+    Ranks only grow, by ever less, and rounds end when ``STEPS_STORED`` of them
+    added less than ``least`` to all ranks together. Later rounds would then
+    add less than that too.
+    """
+    out = edges.groupBy("graph", "source").agg(F.sum("weight").alias("all"))
+    shares = stage(edges.join(out, ["graph", "source"]).select(
+        "graph", F.col("source").alias("host"), "target", (F.col("weight") / F.col("all") * FOLLOW).alias("share")
+    ), "shares")
+    restart = stage(seeds.select("graph", "host", (F.col("start") * (1 - FOLLOW)).alias("rank")), "seeds")
+    ranks, total = restart, 0.0
+    while True:
+        for _ in range(STEPS_STORED):
+            passed = ranks.join(shares, ["graph", "host"]).select(
+                "graph", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
+            )
+            ranks = passed.unionByName(restart).groupBy("graph", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stage(ranks, "ranks")
+        before, total = total, ranks.agg(F.sum("rank")).first()[0] or 0.0
+        if total - before < least:
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -88,7 +97,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rule, verdict, trust and distrust.
 
     A null url or one without ``://`` has an empty host and path, fits no rule
-    and is allowed, as is a host that neither trust nor distrust reaches.
+    and is allowed, as is a host that neither trust nor distrust reaches. Over a
+    chain of single links distrust reaches about 30 hosts before it falls below
+    the margin. Repeated rows count each time; an empty table gives no rows.
     """
     known = F.coalesce("url", F.lit(""))
     parts = pages.select(
@@ -101,18 +112,26 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.count_if(F.col("verdict") == "block").alias("blocked"),
     ), "hosts")
     edges = stage(host_edges(pages), "host-edges")
-    backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-
-    def seeds(count: str) -> DataFrame:
-        share = F.col(count) / F.sum(count).over(Window.partitionBy())
-        return hosts.filter(f"{count} > 0 and host <> ''").select("host", share.alias("start"))
-
-    trust = spread(edges, seeds("allowed")).withColumnRenamed("rank", "trust")
-    distrust = spread(backwards, seeds("blocked")).withColumnRenamed("rank", "distrust")
-    scored = hosts.select("host", "pages").join(trust, "host", "left").join(distrust, "host", "left").fillna(0.0, ["trust", "distrust"])
-    total = hosts.agg(F.sum("pages")).first()[0] or 0
-    doubted = F.col("distrust") - F.col("trust") > MARGIN
-    return attach_groups(rows, scored, ["host"], "pages", total).select(
+    both_ways = edges.withColumn("graph", F.lit("trust")).unionByName(
+        edges.select(F.lit("distrust").alias("graph"), F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    )
+    named = F.col("host") != ""
+    total, allowed, blocked, blocked_hosts = hosts.agg(
+        F.sum("pages"), F.sum(F.when(named, F.col("allowed"))), F.sum(F.when(named, F.col("blocked"))),
+        F.count_if(named & (F.col("blocked") > 0)),
+    ).first()
+    starts = F.array(
+        F.struct(F.lit("trust").alias("graph"), (F.col("allowed") / F.lit(allowed or 1)).alias("start")),
+        F.struct(F.lit("distrust").alias("graph"), (F.col("blocked") / F.lit(blocked or 1)).alias("start")),
+    )
+    seeds = hosts.filter(named).select("host", F.inline(starts)).filter("start > 0")
+    margin = MARGIN / max(blocked_hosts, 1)
+    ranks = spread(both_ways, seeds, margin).groupBy("host").agg(*[
+        F.sum(F.when(F.col("graph") == graph, F.col("rank"))).alias(graph) for graph in ("trust", "distrust")
+    ])
+    scored = hosts.select("host", "pages").join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"])
+    doubted = F.col("distrust") - F.col("trust") > margin
+    return attach_groups(rows, scored, ["host"], "pages", total or 0).select(
         "page_id", "host", "path", "rule",
         F.coalesce("verdict", F.when(doubted, "block").otherwise("allow")).alias("verdict"), "trust", "distrust",
     )
