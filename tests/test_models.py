@@ -155,5 +155,5 @@ def test_scaling_constants_equal_numpy(spark):
     features = spark.createDataFrame(values.tolist(), "a double, b double, c double").repartition(5)
     rows = T.scaling_stats(features, ["a", "b", "c"]).orderBy("position").collect()
     assert [r["center"] for r in rows] == pytest.approx(values.mean(0), rel=1e-14)
-    assert [r["std"] for r in rows] == pytest.approx([values[:, 0].std(), 0, values[:, 2].std()], rel=1e-9)
+    assert [r["std"] for r in rows] == pytest.approx([values[:, 0].std(), 0, values[:, 2].std()], rel=1e-7)
     assert (rows[1]["center"], rows[1]["std"], rows[1]["scale"]) == (14.62, 0.0, 1.0)

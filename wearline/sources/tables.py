@@ -63,6 +63,11 @@ def read_markers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ingest_markers").select("archive_path", "marked_at")
 
 
+def read_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Workshop records of removed engines, one row per engine."""
+    return read_table(spark, folder, "engine_removals").select("engine_id", "removal_cycle", "failed", "cause", "removed_at")
+
+
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "predict_requests").select("request_id", "received_at", "body")
 
