@@ -94,7 +94,7 @@ def _frame_statistics(
             whole = (found.count >= least).all(1) & batch[HOME].to_numpy(zero_copy_only=False)
             count, mean, squares, low, high = found.at(whole)
             std = np.sqrt(squares / (count - 1))
-            statistics = np.stack([np.where(low == high, low, mean), std, low, high], 2).reshape(len(mean), -1)
+            statistics = np.stack([np.where(low == high, low, mean), std, low, high], 2).reshape(len(mean), 4 * len(cfg.sensors))
             rows = batch.select(kept).filter(pa.array(whole))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, *[pa.array(c) for c in np.ascontiguousarray(statistics.T)]], names=[*kept, *cfg.feature_names()]
