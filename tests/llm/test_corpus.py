@@ -270,6 +270,48 @@ def test_ranks_equal_linear_solution(spark):
     assert {r["host"]: r["rank"] for r in found} == pytest.approx({str(i): e for i, e in enumerate(expected)}, abs=1e-8)
 
 
+def test_licence_identifiers(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2.0,mit",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "GPLv3": "gpl-3", "LGPL-2.1": "lgpl", "MPL-2.0": "mpl", "The code is MIT licensed.": "mit",
+        "a simple example of an Apache tribe near MIT": "",
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(expected.values())
+
+
+def test_licence_places_in_a_long_text(spark):
+    text = " x ".join(["MIT License", "GNU Lesser General Public License", "released under the MIT license"] * 3000)
+    (row,) = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    pattern = r"MIT License|GNU Lesser General Public License|released under the MIT license"
+    assert [(d["start"], d["end"]) for d in row["detections"]] == [m.span() for m in re.finditer(pattern, text)]
+
+
+def test_grammar_of_insults():
+    """Weights are made up: two insults, and a score that follows their total weight."""
+    model = toxicity.ToxicityModel({"trash$": 1.5, "clown$": 1.5})
+
+    def weight(text):
+        return toxicity.measure([text], model)[0, 1]
+
+    plain = weight("the trash")
+    for targeted in ("you are trash", "you're trash", "he\u2019s a clown", "trash, all of you"):
+        assert weight(targeted) > plain, targeted
+    for softened in ("you are not trash", "you aren't trash", "it isn\u2019t trash", "he said you are trash"):
+        assert weight(softened) < plain, softened
+    assert weight("good morning") == weight("") == weight(None) == 0
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(1, text, "a"), (2, text + " more", "b"), (2, other, "c"), (None, text, "d"), (None, None, "e"), (3, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string").coalesce(1)
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r["_id"] for r in kept.collect()) == ["a", "c", "e", "f"]
+
+
 @pytest.mark.parametrize(("scores", "label"), [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, data_root, scores, label):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))

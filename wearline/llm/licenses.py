@@ -31,7 +31,7 @@ LICENCES = (
     ("apache-2.0", "apache", r"apache licen[cs]e (?:version |v)?2(?:\.0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?licen[cs]e (?:version |v)?1\.1"),
     ("apache", "apache", r"apache (?:software )?licen[cs]e V"),
-    ("mit", "mit", r"mit licen[cs]e"),
+    ("mit", "mit", r"mit (?:style )?licen[cs]ed?"),
     ("mit", "expat", r"expat licen[cs]e"),
     ("mit", "free of charge", r"permission is hereby granted free of charge to any person"),
     ("isc", "isc", r"isc licen[cs]e"),
@@ -73,6 +73,29 @@ LICENCES = (
     ("proprietary", "all rights", r"all rights reserved"),
 )
 
+# Short forms, as in "GPLv3" or "MPL-2.0". " ?" stands for separators that may be missing.
+SHORT_FORMS = (
+    ("agpl", "agpl", r"agpl(?: ?v?3(?:\.0)?)?"),
+    ("lgpl", "lgpl", r"lgpl(?: ?v?[23](?:\.[01])?)?"),
+    ("gpl-3", "gpl", r"gpl ?v?3(?:\.0)?"),
+    ("gpl-2", "gpl", r"gpl ?v?2(?:\.0)?"),
+    ("gfdl", "gfdl", r"gfdl(?: ?v?1\.[1-3])?"),
+    ("apache-2.0", "apache", r"apache ?v?2(?:\.0)?"),
+    ("apache-1.1", "apache", r"apache ?v?1\.1"),
+    ("mpl", "mpl", r"mpl ?v?[12]\.[01]"),
+    ("epl", "epl", r"epl ?v?[12]\.0"),
+    ("cddl", "cddl", r"cddl(?: ?v?1\.[01])?"),
+    ("eupl", "eupl", r"eupl(?: ?v?1\.[0-2])?"),
+    ("ofl", "ofl", r"ofl ?v?1\.[01]"),
+    ("odbl", "odbl", r"odbl(?: ?v?1\.0)?"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+)
+# Identifiers that are ordinary words or names unless an SPDX tag comes first.
+TAGGED = (
+    ("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("boost", r"bsl 1\.0"), ("artistic", r"artistic [12]\.0"),
+    ("python", r"(?:python|psf) 2\.0"), ("php", r"php 3\.01?"), ("openssl", "openssl"), ("postgresql", "postgresql"), ("bsd", "0bsd"),
+)
+
 # How a name can stand: priority (lower is better), confidence, words around it.
 FORMS = (
     (0, 1.0, r"spdx licen[cs]e identifier {name}"),
@@ -88,6 +111,7 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 # Every rule and base phrase has one of these; a space stands for any separators.
 ANY_KEYWORD = "(?i)" + (
     "licen[cs]e|cc by|cc0|gnu|bsd|public domain|rights reserved|creative commons|permission|redistribution"
+    r"|(?<![a-z])(?:[al]?gpl|gfdl|apache|[me]pl|cddl|eupl|ofl|odbl|wtfpl)(?![a-z]{2})"
 ).replace(" ", BETWEEN)
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -110,10 +134,17 @@ def phrase(words: str) -> str:
 
 
 def signature_rules() -> list[Rule]:
-    return [
+    named = [
         Rule(label, keyword, priority, confidence, phrase(form.format(name=name)))
-        for label, keyword, name in LICENCES for priority, confidence, form in FORMS
+        for label, keyword, name in (*LICENCES, *SHORT_FORMS) for priority, confidence, form in FORMS
+    ]
+    tag = r"spdx licen[cs]e identifier"
+    # In "MIT OR Apache-2.0" the tag stands before the first identifier only.
+    tagged = [
+        Rule(label, "spdx", 0, 1.0, phrase(form.format(name=name)))
+        for label, name in TAGGED for form in (tag + " {name}", "(?:or|and) {name}")
     ]
+    return named + tagged
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -122,20 +153,30 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over each element and all before it. Every pass doubles how far
+    back elements reach, so n elements take n * log(n) steps."""
+    def further(a: Column, reach: Column) -> Column:
+        return F.when(F.size(a) > reach, F.transform(a, lambda v, i: F.when(
+            i >= reach, combine(v, F.get(a, i - reach))
+        ).otherwise(v))).otherwise(a)
+
+    return F.aggregate(F.array(*[F.lit(2**k) for k in range(31)]), values, further)
+
+
 def spans(text: Column, pattern: Column) -> Column:
     """(start, end) of every match, added up from the matches and the text
     between them."""
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-
-    def add(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(pair["hit"])).alias("end"))))
 
     def places(hits: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
-        return F.when(F.size(hits) > 0, F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), empty, add)).otherwise(empty)
+        steps = F.transform(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: F.length(p["gap"]) + F.length(p["hit"]))
+        return F.zip_with(running(steps, lambda a, b: a + b), hits, lambda end, hit: F.struct(
+            (end - F.length(hit)).alias("start"), end.alias("end")
+        ))
 
-    return bind(F.regexp_extract_all(text, pattern, F.lit(0)), places)
+    empty = F.array().cast("array<struct<start:int,end:int>>")
+    return bind(F.regexp_extract_all(text, pattern, F.lit(0)), lambda hits: F.when(F.size(hits) > 0, places(hits)).otherwise(empty))
 
 
 def detections(text: Column, rules: Sequence[Rule] | None = None) -> Column:
@@ -157,20 +198,27 @@ def detections(text: Column, rules: Sequence[Rule] | None = None) -> Column:
     # In order of start, longest first, a detection lies inside an earlier one
     # exactly when that one ends no sooner. ``reach`` has the furthest end so far
     # of each priority or a better one.
-    kind = "struct<start:int,back:int,priority:int,label:string,confidence:double>"
-    begin = F.struct(F.array(*[F.lit(-1)] * len(levels)).alias("reach"), F.array().cast(f"array<{kind}>").alias("kept"))
+    def ends(d: Column) -> Column:
+        return F.struct(*[F.when(d["priority"] <= p, -d["back"]).otherwise(-1).alias(f"p{p}") for p in levels])
+
+    def furthest(a: Column, b: Column) -> Column:
+        return F.struct(*[F.greatest(a[f"p{p}"], b[f"p{p}"]).alias(f"p{p}") for p in levels])
+
+    def uncovered(ordered: Column) -> Column:
+        def outside(reach: Column) -> Column:
+            def free(d: Column, i: Column) -> Column:
+                before = F.get(reach, i - 1)
+                own = F.coalesce(*[F.when(d["priority"] == p, before[f"p{p}"]) for p in levels], F.lit(-1))
+                return own < -d["back"]
+
+            return F.filter(ordered, free)
 
-    def step(state: Column, d: Column) -> Column:
-        place = F.array_position(F.array(*[F.lit(p) for p in levels]), d["priority"]).cast("int")
-        inside = F.element_at(state["reach"], place) >= -d["back"]
-        reach = F.transform(state["reach"], lambda end, i: F.when(i + 1 >= place, F.greatest(end, -d["back"])).otherwise(end))
-        kept = F.when(inside, state["kept"]).otherwise(F.concat(state["kept"], F.array(d)))
-        return F.struct(reach.alias("reach"), kept.alias("kept"))
+        return bind(running(F.transform(ordered, ends), furthest), outside)
 
-    return F.aggregate(F.array_sort(found), begin, step, lambda state: F.transform(state["kept"], lambda d: F.struct(
+    return F.transform(bind(F.array_sort(found), uncovered), lambda d: F.struct(
         d["start"].alias("start"), (-d["back"]).alias("end"), d["priority"].alias("priority"), d["label"].alias("label"),
         d["confidence"].alias("confidence"),
-    )))
+    ))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -180,7 +228,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
     A null or empty text has no words and no labels, and scores 0. Labels are
     distinct, sorted and joined by commas; null detections mean that a text has
-    none of the rules' keywords.
+    none of the rules' keywords. Repeated rows are scanned each, and an empty table
+    gives no rows.
     """
     base = "(?i)" + "|".join(phrase(p).removeprefix("(?i)") for p in BASE_PHRASES)
     word = F.lit(IN_WORD + "++")

@@ -317,6 +317,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs, percent).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each group of near-duplicates, the one with the
+    smallest doc_id. Texts without words all stay.
+
+    Where a doc_id is null or stands on several rows, rows are told apart by a
+    number of their own, and of a group the row with the smallest number stays.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 or doc_id is null")
+    if ids.isEmpty():
+        dropped = near_duplicates(docs, percent).filter("not kept").select(F.col("doc_id").alias("_dropped"))
+        return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), percent).filter("not kept")
+    return numbered.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)

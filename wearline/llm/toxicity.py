@@ -3,7 +3,7 @@
 Small transducers read the words of a clause: insults, threats, targets,
 negation and reported speech. Composed, they form one machine whose weight for a
 clause depends on how these meet: an insult counts more next to its target and
-less when it is negated or quoted. The insults are word starts learned from
+much less when it is negated or quoted. The insults are word starts learned from
 labelled documents, together with their weights.
 """
 
@@ -26,12 +26,10 @@ ACCEPT = 0.3
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[.!?;\n]+")
 STEM_LENGTHS = range(3, 9)
-CANDIDATES = 2000
-MAX_STEMS = 200
 
 THREATS = "kill hurt destroy burn beat strangle stab shoot hang töten umbringen tuer frapper matar golpear"
 TARGETS = "you your yours yourself he him she her they them their du dich dir sie ihr tu toi te vous tú ti usted ustedes"
-NEGATIONS = "not never no isn't aren't wasn't don't nicht kein keine nie pas jamais nunca ni"
+NEGATIONS = "not never no cannot nicht kein keine nie pas jamais nunca ni"
 REPORTS = "said says called calls quoted wrote told claimed reported sagte schrieb dit écrit dijo escribió"
 CLASSES = {w: c for c, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words.split()}
 SYMBOLS = ("other", "insult", *dict.fromkeys(CLASSES.values()))
@@ -40,13 +38,13 @@ SYMBOLS = ("other", "insult", *dict.fromkeys(CLASSES.values()))
 # it does not list keeps the state. The factor scales the weight that all
 # transducers add at this word. State 0 is the start.
 Transducer = dict[tuple[int, str], tuple[int, float, float]]
-INSULT: Transducer = {(0, "insult"): (1, 1.0, 1.0), (1, "insult"): (1, 1.2, 1.0), (1, "target"): (1, 0.2, 1.0)}
+INSULT: Transducer = {(0, "insult"): (1, 0.6, 1.0), (1, "insult"): (1, 1.2, 1.0), (1, "target"): (1, 0.6, 1.0)}
 THREAT: Transducer = {(0, "threat"): (1, 0.0, 1.0), (1, "target"): (0, 1.5, 1.0), (1, "other"): (2, 0.0, 1.0),
                       (2, "target"): (0, 1.0, 1.0), (2, "other"): (0, 0.0, 1.0)}
-TARGET: Transducer = {(0, "target"): (1, 0.0, 1.0), (1, "insult"): (0, 0.3, 1.0)}
+TARGET: Transducer = {(0, "target"): (1, 0.0, 1.0), (1, "insult"): (0, 0.8, 1.0)}
 NEGATION: Transducer = {(0, "negation"): (1, 0.0, 1.0), (1, "other"): (2, 0.0, 1.0), (2, "other"): (0, 0.0, 1.0),
-                        (1, "insult"): (0, 0.0, 0.7), (2, "insult"): (0, 0.0, 0.7)}
-REPORT: Transducer = {(0, "report"): (1, 0.0, 1.0), (1, "insult"): (1, 0.0, 0.7), (1, "target"): (1, 0.0, 0.7)}
+                        (1, "target"): (1, 0.0, 1.0), (1, "insult"): (0, 0.0, 0.2), (2, "insult"): (0, 0.0, 0.2)}
+REPORT: Transducer = {(0, "report"): (1, 0.0, 1.0), (1, "insult"): (1, 0.0, 0.3), (1, "target"): (1, 0.0, 0.3)}
 
 
 def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], float]]:
@@ -66,6 +64,14 @@ def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple
 
 GRAMMAR = compose(INSULT, THREAT, TARGET, NEGATION, REPORT)
 MEASURES = 4
+SPARE_WORDS = 150  # added to a text's length, so that one word does not fill a short text
+
+
+def role(word: str) -> str:
+    """The symbol a word stands for, contractions included (you're, isn't)."""
+    if word.endswith("n't"):
+        return "negation"
+    return CLASSES.get(word) or CLASSES.get(word.partition("'")[0], "other")
 
 
 @dataclass(frozen=True)
@@ -90,23 +96,29 @@ def clause_weight(clause: str, model: ToxicityModel) -> float:
     state, total = (0,) * 5, 0.0
     for word in WORD.findall(clause):
         insult = model.weight(word)
-        state, added = GRAMMAR[state, "insult" if insult else CLASSES.get(word, "other")]
+        state, added = GRAMMAR[state, "insult" if insult else role(word)]
         total += added * (insult or 1.0)
     return total
 
 
+def plain(text: str | None) -> str:
+    """Lower case, with typographic apostrophes as plain ones."""
+    return (text or "").lower().replace("\u2019", "'")
+
+
 def measure(texts: Iterator[str | None], model: ToxicityModel) -> np.ndarray:
-    """Per text: its clauses' total weight (up to 4, and its logarithm), the
-    heaviest clause, and total weight per word."""
+    """Per text: its clauses' total weight (as a share of itself plus 1, and its
+    logarithm), the logarithm of the heaviest clause, and total weight per word."""
     finder, out = model.finder(), []
     for text in texts:
-        text = (text or "").lower()
+        text = plain(text)
         if not finder.search(text):
             out.append((0.0,) * MEASURES)
             continue
         found = [clause_weight(c, model) for c in CLAUSE.split(text) if finder.search(c)]
         total = sum(found)
-        out.append((min(total, 4.0), float(np.log1p(total)), min(max(found, default=0.0), 4.0), min(1.0, 10 * total / (1 + text.count(" ")))))
+        words = SPARE_WORDS + text.count(" ")
+        out.append((total / (1 + total), float(np.log1p(total)), float(np.log1p(max(found, default=0.0))), 10 * total / words))
     return np.array(out, float).reshape(-1, MEASURES)
 
 
@@ -126,7 +138,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[floa
 
 def word_terms(text: str | None) -> set[str]:
     """Words of a text (with ``$``), and word starts that it has at least twice."""
-    counts = Counter(WORD.findall((text or "").lower()))
+    counts = Counter(WORD.findall(plain(text)))
     starts: Counter = Counter()
     for word, n in counts.items():
         for k in STEM_LENGTHS:
@@ -135,7 +147,7 @@ def word_terms(text: str | None) -> set[str]:
     return {w + "$" for w in counts} | {s for s, n in starts.items() if n > 1}
 
 
-def choose_stems(rows: list[tuple[int, list[str]]]) -> dict[str, float]:
+def choose_stems(rows: list[tuple[int, list[str]]], max_stems: int) -> dict[str, float]:
     """Stems that toxic documents have and clean ones lack, with weights.
 
     ``rows`` has each document's label and candidate terms. Terms that many
@@ -166,7 +178,7 @@ def choose_stems(rows: list[tuple[int, list[str]]]) -> dict[str, float]:
         if term in having and good[term] >= common and 20 * bad[term] < good[term]:
             take(term)
     least = max(2.0, 0.02 * len(toxic))
-    while len(chosen) < MAX_STEMS and having:
+    while len(chosen) < max_stems and having:
         gain = {t: sum(missing.get(i, 0) > 0 for i in d) - 5 * bad[t] * len(toxic) for t, d in having.items()}
         best = max(gain, key=lambda t: (gain[t], len(t), t))
         if gain[best] < least:
@@ -175,12 +187,16 @@ def choose_stems(rows: list[tuple[int, list[str]]]) -> dict[str, float]:
     return chosen
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, candidates: int = 2000, max_stems: int = 200
+) -> ToxicityModel:
     """Learn stems and weights from at most ``max_rows`` labelled documents.
 
     Spark counts, per word and word start, the toxic and clean documents that
-    have it. The CANDIDATES most telling terms, and which documents have them,
-    reach the driver. Without toxic or clean labels nothing is toxic.
+    have it. The ``candidates`` most telling terms, and which documents have them,
+    reach the driver; rarer insults are chosen from them until there are
+    ``max_stems``. Both bound the model, not the documents it scores. Without toxic
+    or clean labels nothing is toxic.
     """
     rows = stage(training_rows(docs, labels, "toxic", max_rows).select("text", "label"), "toxic-labels")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -201,16 +217,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Toxicit
     telling = (
         rows.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
         .agg(F.sum("toxic").alias("n"), (toxic - 5 * clean).alias("lead"))
-        .filter("n > 1 and lead > 0").orderBy(F.desc("lead"), F.desc(F.length("term")), "term").limit(CANDIDATES)
+        .filter("n > 1 and lead > 0").orderBy(F.desc("lead"), F.desc(F.length("term")), "term").limit(candidates)
     )
-    candidates = {r["term"] for r in telling.collect()}
+    terms = {r["term"] for r in telling.collect()}
 
     def have(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [sorted(candidates & word_terms(t)) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(terms, pa.list_(pa.string()))], names=["label", "terms"])
+            found = [sorted(terms & word_terms(t)) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.string()))], names=["label", "terms"])
 
-    stems = choose_stems([(r["label"], r["terms"]) for r in rows.mapInArrow(have, "label int, terms array<string>").collect()])
+    having = rows.mapInArrow(have, "label int, terms array<string>").collect()
+    stems = choose_stems([(r["label"], r["terms"]) for r in having], max_stems)
     draft = ToxicityModel(stems)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +242,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Toxicit
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     """One row per row of ``docs``: doc_id, held_out, score (0 to 1, higher is
-    more toxic) and predicted. Null and empty texts score as clean ones."""
+    more toxic) and predicted. Null and empty texts score as clean ones. Repeated
+    rows are scored each, and an empty table gives no rows."""
     model = fit(docs, labels, max_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
