@@ -7,7 +7,9 @@ stored before the next one starts:
 2. exact duplicates: one document of each text stays;
 3. near duplicates: one document of each group stays;
 4. mix: documents are left out or repeated until sources have their weights;
-5. sequences: the documents' tokens are placed in sequences of 2048.
+5. sequences: the documents' tokens are placed in sequences of 2048. Each row
+   is a piece of a document with its token ids and its place in a sequence;
+   ``packing.sequences`` joins them to whole sequences.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
-    return packing.pack(docs, capacity=2048)
+    return packing.pack(docs, capacity=2048, with_ids=True)
 
 
 STAGES = [
