@@ -171,6 +171,13 @@ def spikes_of(readings: DataFrame, cfg: FleetConfig = DEFAULT, share: float = 0.
     return joined.select(*readings.columns, F.filter(F.array(*found), lambda f: f.isNotNull()).alias("spikes"))
 
 
+def without_spikes(found: DataFrame, cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """The readings of ``spikes_of`` with every spike set to NULL."""
+    names = F.transform("spikes", lambda s: s["sensor"])
+    kept = [c for c in found.columns if c != "spikes"]
+    return found.select(*[F.when(~F.array_contains(names, c), F.col(c)).alias(c) if c in cfg.sensors else F.col(c) for c in kept])
+
+
 def sensor_spikes(
     spark: SparkSession, tables: str, share: float = 0.5, cfg: FleetConfig = DEFAULT, out_dir: str | None = None
 ) -> DataFrame:
@@ -178,9 +185,7 @@ def sensor_spikes(
     the job's folder, with these values set to NULL."""
     readings = read_readings(spark, tables)
     found = checkpoint_cut(spikes_of(readings, cfg, share))
-    names = F.transform("spikes", lambda s: s["sensor"])
-    cleaned = [F.when(~F.array_contains(names, c), F.col(c)).alias(c) if c in cfg.sensors else F.col(c) for c in readings.columns]
-    found.select(*cleaned).write.mode("overwrite").parquet(f"{job_dir(spark, 'sensor_spikes', out_dir)}/readings")
+    without_spikes(found, cfg).write.mode("overwrite").parquet(f"{job_dir(spark, 'sensor_spikes', out_dir)}/readings")
     return found.select("engine_id", "cycle", "received_at", F.inline("spikes"))
 
 
