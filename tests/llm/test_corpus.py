@@ -202,6 +202,29 @@ def test_search_equals_full_scoring(docs, query_words, monkeypatch):
         assert found[q] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:5])
 
 
+@pytest.mark.parametrize("cells", [0, 600, 8_000_000])  # no, some and all frequent words in the matrix
+def test_frequent_words_are_scored_together(cells, monkeypatch):
+    monkeypatch.setattr(search, "MATRIX_CELLS", cells)
+    monkeypatch.setattr(search, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(search, "PRODUCT_CELLS", 500)
+    texts = pa.array([t or "" for t in TEXTS] + [TEXTS[1]] * 9)  # copies tie, and come by id
+    ids = np.arange(len(texts))[::-1].copy()
+    index = search.Index(ids, texts, 30.0)
+    counts = list(search.term_counts(texts))
+    assert index.matrix.size <= cells and (cells == 0 or index.matrix.size)
+    terms = [t for t, _ in counts]
+    starts = np.append(0, np.cumsum([len(t) for t in terms]))
+    weights = np.random.default_rng(1).random(starts[-1]) + 0.1
+    found = list(index.search(starts, np.concatenate(terms), weights, 5, np.zeros(len(terms))))
+    for q, (hits, scores) in enumerate(found):
+        weight, best = dict(zip(terms[q].tolist(), weights[starts[q] : starts[q + 1]])), []
+        for i, (t, c) in zip(ids.tolist(), counts):
+            norm = 1.2 * (0.25 + 0.75 * c.sum() / 30)
+            best.append((-round(sum(weight.get(a, 0) * 2.2 * b / (b + norm) for a, b in zip(t.tolist(), c.tolist())), 9), i))
+        best = sorted(b for b in best if b[0] < 0)[:5]
+        assert hits.tolist() == [i for _, i in best] and scores == pytest.approx([-s for s, _ in best])
+
+
 def test_shards_hold_every_row(docs, scratch):
     rows = sharding.write_shards(docs, f"{scratch}/shards", shards=3, bucket_bytes=50_000).collect()
     assert {r["doc"]["doc_id"]: r["doc"]["text"] for r in rows} == dict(enumerate(TEXTS))

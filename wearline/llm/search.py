@@ -6,6 +6,11 @@ documents an upper bound; blocks are read from the highest bound down, and
 those that cannot reach the k-th best score are never read. Weights use
 document frequencies of the whole corpus, so the shards' results merge exactly.
 
+Words that stand in many of a shard's documents would make up most of the
+postings read. Their impacts are kept as a matrix instead, which scores many
+queries at once by a product. It is taken in single precision and only selects
+documents; the scores of those selected are summed in double precision.
+
 Documents are never shuffled. Queries are sent to the tasks in blocks of a
 fixed number of words, with one pass over the documents for each block.
 """
@@ -30,6 +35,10 @@ SHARD_BYTES = 32 << 20
 BLOCK_DOCS = 128
 FIRST_SHARE = 8  # blocks read before the first pruning: one in so many
 SHARD_STEP = 1000  # documents added to a shard at a time
+OFTEN = 20  # a frequent word stands in at least one in so many documents of a shard
+MATRIX_CELLS = 8_000_000  # largest matrix of frequent words
+PRODUCT_CELLS = 1_000_000  # largest matrix of scores by one product
+ROUNDING = 1e-3  # relative error allowed to scores in single precision
 QUERY_WORDS = 8_000_000  # distinct words, of 16 bytes, in one block of queries
 
 
@@ -48,9 +57,17 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def find(terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted term stands in the sorted ``terms``, and whether it does."""
+    if not len(terms):
+        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+    return at, terms[at] == wanted
+
+
 class Index:
     """Postings of one shard, sorted by term and document, cut at every
-    BLOCK_DOCS documents."""
+    BLOCK_DOCS documents, and a matrix of the impacts of its frequent words."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, mean_length: float) -> None:
         found = list(term_counts(texts))
@@ -68,6 +85,7 @@ class Index:
         by_term = np.argsort(term, kind="stable")
         term, self.doc, self.impact = term[by_term], doc[by_term], impact[by_term]
         del by_term, doc, impact
+        term = self.take_frequent(term)
         block = self.doc // BLOCK_DOCS
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
@@ -79,31 +97,77 @@ class Index:
         self.first = np.append(self.first, len(self.start))
         self.blocks = -(-len(self.ids) // BLOCK_DOCS)
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    def take_frequent(self, term: np.ndarray) -> np.ndarray:
+        """Move the postings of frequent words to the matrix; returns the terms
+        of those that stay."""
+        terms, found_in = np.unique(term, return_counts=True)
+        often = np.argsort(-found_in, kind="stable")[: MATRIX_CELLS // max(len(self.ids), 1)]
+        often = np.sort(often[found_in[often] * OFTEN >= len(self.ids)])
+        self.frequent = terms[often]
+        column = np.full(len(terms), -1, np.int32)
+        column[often] = np.arange(len(often))
+        column = np.repeat(column, found_in)
+        moved = column >= 0
+        self.matrix = np.zeros((len(self.ids), len(often)))
+        self.matrix[self.doc[moved], column[moved]] = self.impact[moved]
+        self.single = self.matrix.astype(np.float32)
+        self.doc, self.impact = self.doc[~moved], self.impact[~moved]
+        return term[~moved]
+
+    def search(
+        self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``best`` for each query; the words of query i begin at ``starts[i]``."""
+        at_once = max(1, PRODUCT_CELLS // max(self.single.shape))
+        for first in range(0, len(starts) - 1, at_once):
+            cuts = starts[first : first + at_once + 1]
+            some, weight = terms[cuts[0] : cuts[-1]], weights[cuts[0] : cuts[-1]]
+            at, known = find(self.frequent, some)
+            usual = np.zeros((len(cuts) - 1, len(self.frequent)))
+            usual[np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))[known], at[known]] = weight[known]
+            base = usual.astype(np.float32) @ self.single.T
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                rare = ~known[a - cuts[0] : b - cuts[0]]
+                yield self.best(terms[a:b][rare], weights[a:b][rare], usual[i], base[i], k, floors[first + i])
+
+    def best(
+        self, terms: np.ndarray, weights: np.ndarray, usual: np.ndarray, base: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents; equal scores by id. Those
-        that score less than ``floor`` may be left out."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        that score less than ``floor`` may be left out. ``usual`` has the weights
+        of the frequent words, ``base`` what they add to each document's score."""
+        at, known = find(self.terms, terms)
         at, weights = at[known], weights[known]
         count = self.first[at + 1] - self.first[at]
         entry, weight = runs(self.first[at], count), np.repeat(weights, count)
-        block = self.block[entry]
-        bound = np.bincount(block, self.highest[entry] * weight, self.blocks)
-        score = np.zeros(len(self.ids))
-        ranked = np.argsort(-bound, kind="stable")
-        head = max(1, -(-k // BLOCK_DOCS), self.blocks // FIRST_SHARE)
-        for part in (ranked[:head], ranked[head:]):
+        block, length = self.block[entry], self.length[entry]
+        edges = np.arange(0, len(base), BLOCK_DOCS)
+
+        def reached(highest: np.ndarray) -> float:
+            """A score that k documents reach, since the best of k blocks do."""
+            return np.partition(highest, -k)[-k] * (1 - ROUNDING) if len(highest) >= k else 0.0
+
+        highest = np.maximum.reduceat(base, edges)
+        floor = max(floor, reached(highest))
+        bound = highest + np.bincount(block, self.highest[entry] * weight, self.blocks)
+        score, rare, left = base, np.zeros(len(base)), np.ones(self.blocks, bool)
+        first = np.argsort(-bound, kind="stable")[: max(1, -(-k // BLOCK_DOCS), self.blocks // FIRST_SHARE)]
+        for part in (first, slice(None)):
             wanted = np.zeros(self.blocks, bool)
-            wanted[part] = bound[part] * (1 + 1e-9) >= max(floor, 1e-12)
-            read = wanted[block]
-            length = self.length[entry[read]]
-            posting = runs(self.start[entry[read]], length)
-            score += np.bincount(self.doc[posting], self.impact[posting] * np.repeat(weight[read], length), len(score))
-            if len(score) > k:
-                floor = max(floor, np.partition(score, -k)[-k])
-        hits = np.flatnonzero((score >= floor) & (score > 0))
-        hits = hits[np.lexsort((self.ids[hits], -score[hits]))][:k]
-        return self.ids[hits], score[hits]
+            wanted[part] = left[part] & (bound[part] * (1 + ROUNDING) >= max(floor, 1e-12))
+            left &= ~wanted
+            read = np.flatnonzero(wanted[block])
+            posting = runs(self.start[entry[read]], length[read])
+            rare += np.bincount(self.doc[posting], self.impact[posting] * np.repeat(weight[read], length[read]), len(rare))
+            score = base + rare
+            floor = max(floor, reached(np.maximum.reduceat(score, edges)))
+        # Blocks left out hold no document that reaches the floor.
+        hits = np.flatnonzero((score >= floor * (1 - ROUNDING)) & (score > 0) & ~np.repeat(left, BLOCK_DOCS)[: len(score)])
+        if len(hits) > k:
+            hits = hits[score[hits] >= np.partition(score[hits], -k)[-k] * (1 - ROUNDING)]
+        exact = rare[hits] + (self.matrix[hits] * usual).sum(axis=1)
+        order = np.lexsort((self.ids[hits], -exact))[:k]
+        return self.ids[hits[order]], exact[order]
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
@@ -182,8 +246,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             floors = np.zeros(len(ids))
             for shard in shards(batches):
                 index, found = Index(shard["doc_id"].to_numpy(), shard["text"].combine_chunks(), length or 0.0), []
-                for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
-                    hits, scores = index.best(terms[a:b], weights[a:b], k, floors[i])
+                for i, (hits, scores) in enumerate(index.search(starts, terms, weights, k, floors)):
                     if len(hits) == k:
                         floors[i] = scores[-1]
                     found.append((np.full(len(hits), ids[i]), hits, scores))
