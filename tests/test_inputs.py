@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import json
+import tracemalloc
 import zipfile
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from wearline.operators.deployed import LinearModel
 from wearline.operators.requests import missing_check, ordered_vector, score_parsed, strict_check
 from wearline.sources import archives
 from wearline.sources.archives import archive_lines, archive_members, packed_members
-from wearline.sources.requests import decode_body, parse_requests
+from wearline.sources.requests import decode_bodies, decode_body, parse_requests
 from wearline.sources.text import parse_lines, width_report
 
 ROW = " ".join(["1", "1"] + ["0.5"] * 24)
@@ -120,6 +123,19 @@ def test_members_of_one_archive_are_rows_of_their_own(spark, packing, monkeypatc
     assert sum(len(f) for f in archives._lines(archives._members(iter([row]))) if f["member"].iloc[0] == "train_1.txt") == 3000
 
 
+def test_bodies_are_decoded_once_and_in_bounded_memory(spark):
+    request = json.dumps({"engine_id": 7, "features": {f"s_{i}": i + 0.5 for i in range(80)}})  # made up for the test
+    requests = spark.createDataFrame([(1, request), (2, "{")], "request_id bigint, body string")
+    wanted = parse_requests(requests).where("status = 'ok'").select("request_id", F.size("features").alias("n"))
+    assert wanted._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in wanted.collect()] == [(1, 80)]
+    tracemalloc.start()
+    decoded = decode_bodies(pa.array([request] * 5000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(decoded) == 5000 and peak < 10_000_000
+
+
 def test_decode_body_rules():
     assert decode_body('{"engine_id": 1, "features": {"x": Infinity}}')[0]
     assert not decode_body('{"engine_id": true, "features": {}}')[0]

@@ -7,8 +7,8 @@ and ``-Infinity`` count as numbers. A repeated key takes its last value.
 Anything else - invalid or truncated JSON, a missing field, a null or
 non-numeric value under any key - makes the body malformed.
 
-The body is decoded by a small vectorised helper (a pandas UDF over Arrow
-batches) with Python's JSON reader, whose handling of repeated keys and
+The body is decoded by a small helper (a UDF over Arrow batches, a few bodies
+at a time) with Python's JSON reader, whose handling of repeated keys and
 non-finite tokens is exactly the rule above; Spark's ``from_json`` rejects
 repeated map keys and cannot tell a number from a numeric string.
 """
@@ -19,7 +19,7 @@ import json
 import math
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +37,11 @@ PARSED_TYPE = T.StructType(
     ]
 )
 
+ARROW_TYPE = pa.struct(
+    [("ok", pa.bool_()), ("engine_id", pa.int64()), ("names", pa.list_(pa.string())), ("values", pa.list_(pa.float64()))]
+)
+BODIES_AT_ONCE = 250
+
 
 def _whole(digits: str) -> int | float:
     """A whole number of any length. Python refuses to read very long ones as an
@@ -85,11 +90,19 @@ def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list |
     return True, eid, names, values
 
 
-@F.pandas_udf(PARSED_TYPE)
-def _decode(bodies: pd.Series) -> pd.DataFrame:
-    ok, engine_ids, names, values = zip(*map(decode_body, bodies)) if len(bodies) else ((), (), (), ())
-    # As nullable integers from the start: a float would round ids above 2^53.
-    return pd.DataFrame({"ok": ok, "engine_id": pd.array(engine_ids, dtype="Int64"), "names": names, "values": values})
+def decode_bodies(bodies: pa.Array) -> pa.Array:
+    """``decode_body`` of each body, as PARSED_TYPE. Names and numbers are Python
+    objects, many times the size of a body, for BODIES_AT_ONCE bodies only."""
+    done = [pa.array([], ARROW_TYPE)]
+    for first in range(0, len(bodies), BODIES_AT_ONCE):
+        parts = zip(*map(decode_body, bodies.slice(first, BODIES_AT_ONCE).to_pylist()))
+        done.append(pa.StructArray.from_arrays([pa.array(p, f.type) for p, f in zip(parts, ARROW_TYPE)], fields=list(ARROW_TYPE)))
+    return pa.concat_arrays(done)
+
+
+# Spark would decode every body again for a filter on the status, unless told
+# that the results might differ.
+_decode = F.arrow_udf(lambda bodies: decode_bodies(bodies), PARSED_TYPE).asNondeterministic()
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
