@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wearline.config import DEFAULT
 from wearline.operators import metrics as M
@@ -131,6 +132,23 @@ def test_fit_matches_newton_solution(spark):
         assert abs(got - want) <= max(1e-4, 1e-3 * abs(want))
 
 
+def test_models_of_one_table_share_passes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(float(a), float(b), int(a + rng.normal() > 5), int(b + rng.normal() > 1), i % 3) for i, (a, b) in enumerate(rng.normal((5, 1), (2, 3), (600, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double, will_fail_within_horizon bigint, other bigint, fold int")
+    passes, sums = [], T.newton_sums
+    monkeypatch.setattr(T, "newton_sums", lambda rows, betas: passes.append(len(betas)) or sums(rows, betas))
+    asked = [(F.col("fold") != 0, "will_fail_within_horizon"), (F.col("fold") != 1, "other"), (F.lit(True), "other")]
+    together = T.fit_each(df, ["a", "b"], DEFAULT, "test", asked)
+    shared = len(passes)
+    for model, (member, label) in zip(together, asked):
+        passes.clear()
+        alone = T.fit_logistic(df.where(member), ["a", "b"], DEFAULT, "test", label)
+        assert shared <= 12 and len(passes) <= shared
+        assert model.centers == pytest.approx(alone.centers) and model.scales == pytest.approx(alone.scales)
+        assert [model.intercept, *model.weights] == pytest.approx([alone.intercept, *alone.weights], abs=1e-6)
+
+
 def test_fit_refuses_single_class(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "f1 double, will_fail_within_horizon bigint")
     with pytest.raises(ValueError):

@@ -135,18 +135,20 @@ def train_on_recorded_failures(
         .join(engine_ends(readings, read_removals(spark, tables)).drop("last_cycle"), "engine_id")
     )
     truth = true_label(F.col("end") - F.col("cycle"), F.col("failed"), cfg.horizon)
-    rows = checkpoint_cut(join_small(stored, engines, ["engine_id"], salt_col="cycle").withColumn(TRUTH, truth).drop("end", "failed"))
-    known = rows.where(F.col(TRUTH).isNotNull())
-    scored = []
-    for (fold,) in known.select("fold").distinct().orderBy("fold").collect():
+    rows = join_small(stored, engines, ["engine_id"], salt_col="cycle").withColumn(TRUTH, truth).drop("end", "failed")
+    is_known = F.col(TRUTH).isNotNull()
+    known = rows.where(is_known)
+    tests = [fold for (fold,) in known.select("fold").distinct().orderBy("fold").collect()]
+    asked = [(is_known, TRUTH)]
+    for fold in tests:
         others = F.col("fold") != fold
-        models = {
-            "assumed": T.fit_logistic(rows.where(others), names, cfg, cfg.model_version),
-            "recorded": T.fit_logistic(known.where(others), names, cfg, cfg.model_version, TRUTH),
-        }
-        scored.append(score_versions(known.where(~others), models, ["fold", "engine_id", TRUTH]))
-    folder = job_dir(spark, "train_on_recorded_failures", out_dir)
-    save_model(spark, T.fit_logistic(known, names, cfg, cfg.model_version, TRUTH), f"{folder}/model")
+        asked += [(others, M.LABEL), (others & is_known, TRUTH)]
+    final, *fitted = T.fit_each(rows, names, cfg, cfg.model_version, asked)
+    scored = [
+        score_versions(known.where(F.col("fold") == fold), {"assumed": assumed, "recorded": recorded}, ["fold", "engine_id", TRUTH])
+        for fold, assumed, recorded in zip(tests, fitted[::2], fitted[1::2])
+    ]
+    save_model(spark, final, f"{job_dir(spark, 'train_on_recorded_failures', out_dir)}/model")
     by = ["fold", "candidate"]
     tested = checkpoint_cut(reduce(DataFrame.unionByName, scored).withColumnRenamed(TRUTH, M.LABEL))
     sizes = tested.groupBy(*by).agg(F.count_distinct("engine_id").alias("engines"), F.count("*").alias("rows"))
