@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,30 @@ from ..sources.tables import read_readings, read_removals
 from .workshop import spikes_of, without_spikes
 
 FOUND = "engine_id long, past_engine_id long, squared double, past_cycle long"
+POINTS_AT_ONCE = 256
+ROUNDING = 1e-12  # relative error allowed to squared distances by a matrix product
+
+
+class Found(NamedTuple):
+    """Past rows found for points, which are given by their place."""
+
+    point: np.ndarray
+    engine: np.ndarray
+    squared: np.ndarray
+    cycle: np.ndarray
+
+    def nearest(self, k: int) -> "Found":
+        """The nearest row of each of a point's ``k`` nearest engines; of equally
+        near rows the one with the largest cycle."""
+        rows = self.at(np.lexsort((-self.cycle, self.squared, self.engine, self.point)))
+        new = np.ones(len(rows.point), bool)
+        new[1:] = (rows.point[1:] != rows.point[:-1]) | (rows.engine[1:] != rows.engine[:-1])
+        rows = rows.at(new)
+        rows = rows.at(np.lexsort((rows.engine, rows.squared, rows.point)))
+        return rows.at(np.arange(len(rows.point)) - np.searchsorted(rows.point, rows.point) < k)
+
+    def at(self, index: np.ndarray) -> "Found":
+        return Found(*[part[index] for part in self])
 
 
 def nearest_engines(past: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
@@ -30,27 +55,50 @@ def nearest_engines(past: DataFrame, ids: np.ndarray, points: np.ndarray, k: int
     Each task keeps the ``k`` nearest engines among its own rows. An engine that
     is among the nearest of all is so in the task with its nearest row as well,
     so the candidates hold the full answer.
+
+    A matrix product gives the distances of many points and rows at once, up to
+    rounding. It only selects rows; their distances are then taken exactly.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64))] * len(ids)
+        held = Found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+        limits = np.full(len(points), np.inf)
         for batch in batches:
             if not len(batch):
                 continue
-            engines, cycles = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            rows = batch.column(2).flatten().to_numpy().reshape(len(batch), -1)
-            for i, point in enumerate(points):
-                gap = rows - point
-                squared = np.einsum("ij,ij->i", gap, gap)
-                near = squared <= (held[i][0][-1] if len(held[i][0]) == k else np.inf)
-                if near.any():
-                    d, e, c = (np.append(a, b[near]) for a, b in zip(held[i], (squared, engines, cycles)))
-                    order = np.lexsort((-c, e, d))
-                    first = np.sort(np.unique(e[order], return_index=True)[1])[:k]
-                    held[i] = d[order[first]], e[order[first]], c[order[first]]
-        squared, engines, cycles = (np.concatenate(part) for part in zip(*held))
+            order = np.argsort(batch.column(0).to_numpy(), kind="stable")
+            engines, cycles = batch.column(0).to_numpy()[order], batch.column(1).to_numpy()[order]
+            rows = batch.column(2).flatten().to_numpy().reshape(len(batch), -1)[order]
+            starts = np.flatnonzero(np.append(True, engines[1:] != engines[:-1]))
+            lengths = np.diff(np.append(starts, len(engines)))
+            # Distances from a common middle are small, and so is their rounding.
+            middle = rows.mean(axis=0)
+            near, norms = rows - middle, ((rows - middle) ** 2).sum(axis=1)
+            found = [held]
+            for first in range(0, len(points), POINTS_AT_ONCE):
+                some = points[first : first + POINTS_AT_ONCE] - middle
+                own = (some**2).sum(axis=1)
+                apart = (-2 * some) @ near.T
+                apart += norms
+                apart += own[:, None]
+                slack = ROUNDING * (own + norms.max())
+                of_engine = np.minimum.reduceat(apart, starts, axis=1)
+                limit = limits[first : first + POINTS_AT_ONCE]
+                if len(starts) >= k:
+                    np.minimum(limit, np.partition(of_engine, k - 1, axis=1)[:, k - 1] + slack, out=limit)
+                point, engine = np.nonzero(of_engine <= (limit + slack)[:, None])
+                # All rows of these engines, then those that may be the nearest.
+                length = lengths[engine]
+                row = np.repeat(starts[engine] - np.cumsum(length) + length, length) + np.arange(length.sum())
+                highest = np.repeat(of_engine[point, engine] + 2 * slack[point], length)
+                point = np.repeat(point, length)
+                maybe = apart[point, row] <= highest
+                point, row = point[maybe] + first, row[maybe]
+                gap = rows[row] - points[point]
+                found.append(Found(point, engines[row], np.einsum("ij,ij->i", gap, gap), cycles[row]))
+            held = Found(*map(np.concatenate, zip(*found))).nearest(k)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids, [len(h[0]) for h in held])), pa.array(engines), pa.array(squared), pa.array(cycles)],
+            [pa.array(ids[held.point]), pa.array(held.engine), pa.array(held.squared), pa.array(held.cycle)],
             names=[f.split()[0] for f in FOUND.split(", ")],
         )
 
