@@ -17,7 +17,7 @@ from wearline.operators.deployed import LinearModel
 from wearline.operators.requests import missing_check, ordered_vector, score_parsed, strict_check
 from wearline.sources import archives
 from wearline.sources.archives import archive_lines, archive_members, packed_members
-from wearline.sources.requests import decode_bodies, decode_body, parse_requests
+from wearline.sources.requests import BODIES_AT_ONCE, decode_batches, decode_bodies, decode_body, parse_requests
 from wearline.sources.text import parse_lines, width_report
 
 ROW = " ".join(["1", "1"] + ["0.5"] * 24)
@@ -136,6 +136,15 @@ def test_bodies_are_decoded_once_and_in_bounded_memory(spark):
     assert len(decoded) == 5000 and peak < 10_000_000
 
 
+def test_decoded_requests_leave_a_task_in_small_parts(spark):
+    body = '{"engine_id": 1, "features": {"x": 2}}'  # made up for this test
+    found = list(decode_batches(iter([pa.array([body] * 1001), pa.array([], pa.string()), pa.array([None, body])])))
+    assert [ok for part in found for ok in part.field("ok").to_pylist()] == [True] * 1001 + [False, True]
+    assert max(map(len, found)) <= BODIES_AT_ONCE
+    sent = spark.range(1001).select(F.col("id").alias("request_id"), F.concat(F.lit('{"engine_id": '), "id", F.lit(', "features": {}}')).alias("body"))
+    assert parse_requests(sent.coalesce(1)).where("engine_id = request_id").count() == 1001
+
+
 def test_decode_body_rules():
     assert decode_body('{"engine_id": 1, "features": {"x": Infinity}}')[0]
     assert not decode_body('{"engine_id": true, "features": {}}')[0]

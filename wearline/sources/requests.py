@@ -7,10 +7,11 @@ and ``-Infinity`` count as numbers. A repeated key takes its last value.
 Anything else - invalid or truncated JSON, a missing field, a null or
 non-numeric value under any key - makes the body malformed.
 
-The body is decoded by a small helper (a UDF over Arrow batches, a few bodies
-at a time) with Python's JSON reader, whose handling of repeated keys and
-non-finite tokens is exactly the rule above; Spark's ``from_json`` rejects
-repeated map keys and cannot tell a number from a numeric string.
+The body is decoded by a small helper (a UDF over Arrow batches) with Python's JSON
+reader, whose handling of repeated keys and non-finite tokens is exactly the rule
+above; Spark's ``from_json`` rejects repeated map keys and cannot tell a number
+from a numeric string. Decoded bodies go back to Spark a few at a time, so a
+task's memory does not follow the number of its requests.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -100,9 +102,18 @@ def decode_bodies(bodies: pa.Array) -> pa.Array:
     return pa.concat_arrays(done)
 
 
+def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``decode_bodies`` of all bodies, BODIES_AT_ONCE at a time."""
+    for bodies in batches:
+        for first in range(0, len(bodies), BODIES_AT_ONCE):
+            yield decode_bodies(bodies.slice(first, BODIES_AT_ONCE))
+        # Arrow would keep the memory of earlier batches beside that of the next.
+        pa.default_memory_pool().release_unused()
+
+
 # Spark would decode every body again for a filter on the status, unless told
 # that the results might differ.
-_decode = F.arrow_udf(lambda bodies: decode_bodies(bodies), PARSED_TYPE).asNondeterministic()
+_decode = F.arrow_udf(decode_batches, PARSED_TYPE).asNondeterministic()
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
