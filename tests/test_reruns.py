@@ -4,6 +4,7 @@ rows are made up for the tests."""
 from __future__ import annotations
 
 import json
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearline.config import DEFAULT, MEASURE_COLS
+from wearline.operators import rolling
 from wearline.operators.labels import label_readings
 from wearline.operators.latest import latest_window_features
 from wearline.operators.rolling import rolling_features
@@ -169,6 +171,29 @@ def test_late_readings_revise_only_frames_that_hold_them(spark, scratch, monkeyp
     assert sizes[1] <= 2 * (4 + 3)  # rows and keys: the late reading of each engine and the three after it
 
 
+def test_features_are_stored_by_the_tasks_that_made_them(spark, scratch, monkeypatch):
+    """They are neither counted nor exchanged first, and a large table gets more
+    tasks, each of which writes to few buckets."""
+    cfg = DEFAULT.with_(window=4, min_periods=2, sensors=("s_1",), block_cycles=7)
+    rows = readings(spark, [(e, c) for e in range(40) for c in range(20)] + [(None, 1)]).localCheckpoint()
+    expected = sorted(map(str, rolling_features(rows, cfg).collect()))
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(snapshots, "ROWS_PER_BUCKET", 80)
+    made = rolling_features(rows, cfg)
+    assert made.rdd.getNumPartitions() > 15
+    runs = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            runs.add(len(batch))
+            yield batch
+
+    table = SnapshotTable(spark, f"{scratch}/features")
+    table.replace(made.mapInArrow(count, made.schema), at_most=801)
+    assert sorted(map(str, table.read().collect())) == expected and runs.value == len(expected)
+    assert len(glob.glob(f"{scratch}/features/rows/*/*/*.parquet")) <= 20 + 11
+
+
 def test_saved_manifest_decides(spark, scratch):
     """Columns and payloads are compared with the saved names, not with the
     configuration they were made from."""

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from ..functions.columns import key_place
 from .joins import join_small
 from .tables import if_present
 
@@ -67,7 +68,7 @@ class SnapshotTable:
         return commits[-1]["tag"] if commits else None
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).cast("int")
+        return F.least(F.floor(key_place(self.keys[0]) * buckets), F.lit(buckets - 1)).cast("int")
 
     def _load(self, part: str, commits: list[Row], columns: StructType) -> DataFrame:
         schema = StructType([*columns.fields]).add(VERSION, LongType()).add(BUCKET, IntegerType())
@@ -102,17 +103,21 @@ class SnapshotTable:
             chosen = F.col(BUCKET).isin([r[0] for r in found])
         return self._rows(commits, chosen)
 
-    def replace(self, rows: DataFrame, tag: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, None, 0, rows.count(), tag)
+    def replace(self, rows: DataFrame, tag: int | None = None, at_most: int | None = None) -> None:
+        """Make ``rows`` the whole table. Features, which are wide and costly to
+        count, come with ``at_most``, a number of rows they do not exceed; they
+        are written by the tasks that made them, each for its few buckets."""
+        self._commit(rows, None, 0, rows.count() if at_most is None else at_most, tag, at_most is None)
 
-    def update(self, rows: DataFrame, replaced: DataFrame | None = None, tag: int | None = None) -> None:
+    def update(
+        self, rows: DataFrame, replaced: DataFrame | None = None, tag: int | None = None, at_most: int | None = None
+    ) -> None:
         """Add ``rows``; earlier rows with a key in ``replaced`` go."""
         commits = self._commits()
         if not commits:
-            self.replace(rows, tag)
+            self.replace(rows, tag, at_most)
             return
-        self._commit(rows, replaced, commits[-1]["version"] + 1, None, tag)
+        self._commit(rows, replaced, commits[-1]["version"] + 1, None, tag, at_most is None)
         while self._merge_tier():
             pass
 
@@ -140,9 +145,9 @@ class SnapshotTable:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{part}/commit={folder}")
             path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
-    def _commit(self, rows: DataFrame, replaced: DataFrame | None, since: int, whole: int | None, tag: int | None) -> None:
+    def _commit(self, rows: DataFrame, replaced: DataFrame | None, since: int, whole: int | None, tag: int | None, gather: bool = True) -> None:
         """Write one commit. ``whole`` is the table's number of rows, or a bound
-        of it, when ``since`` is 0."""
+        of it, when ``since`` is 0. ``gather`` brings a bucket's rows together."""
         commits = self._commits()
         version = commits[-1]["version"] + 1 if commits else 1
         buckets = commits[-1]["buckets"] if since else max(1, math.ceil(whole / ROWS_PER_BUCKET))
@@ -155,7 +160,8 @@ class SnapshotTable:
             # Rebalancing gives a bucket few files and splits one that is large.
             placed = df.withColumn(VERSION, F.lit(version).cast("bigint")).withColumn(BUCKET, self._bucket(buckets))
             path = f"{self.root}/{part}/commit={folder}"
-            placed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
+            gathered = placed.hint("rebalance", F.col(BUCKET)) if gather or part == "keys" else placed
+            gathered.write.partitionBy(BUCKET).parquet(path)
             size += self.spark.read.schema(placed.schema).parquet(path).count()
         record = [(version, since, folder, size, buckets, tag, rows.schema.json())]
         self.spark.createDataFrame(record, COMMIT).coalesce(1).write.mode("append").json(f"{self.root}/commits")

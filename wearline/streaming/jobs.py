@@ -248,19 +248,19 @@ def merge_rolling(
     new = batch.where(F.col("engine_id").isNotNull() & F.col("cycle").isNotNull()).select(*READING_COLS)
     if not _applied(features, batch_id):
         first_new = checkpoint_cut(new.groupBy("engine_id").agg(F.min("cycle").alias("_from")))
-        stored = history.read(first_new)
-        rows = new.withColumn("_new", F.lit(True))
+        stored, rows, changed, only = history.read(first_new), new, None, None
         if stored is not None:
             old = join_small(stored, first_new, ["engine_id"])
             later = old.where(F.col("cycle") >= F.col("_from")).select(*READING_COLS)
             before = old.where(F.col("cycle") < F.col("_from")).select(*READING_COLS)
             context = last_n_cycles(before, cfg.window - 1, cfg).drop("position")
-            rows = rows.unionByName(later.unionByName(context).withColumn("_new", F.lit(False)))
-        changed = checkpoint_cut(cycles_changed(rows, "_new", cfg))
-        fresh = rolling_features(rows, cfg, carry=("received_at",), with_labels=False)
+            rows = new.withColumn("_new", F.lit(True)).unionByName(later.unionByName(context).withColumn("_new", F.lit(False)))
+            changed, only = checkpoint_cut(cycles_changed(rows, "_new", cfg)), "_changed"
+            # Readings are marked, not their features, which are much wider.
+            rows = rows.join(changed.withColumn(only, F.lit(True)), ["engine_id", "cycle"], "left")
+        fresh = rolling_features(rows, cfg, carry=("received_at",), with_labels=False, only=only)
         features.update(
-            join_small(fresh, changed, ["engine_id", "cycle"], "left_semi").select("engine_id", "cycle", "received_at", *cfg.feature_names()),
-            changed, tag=batch_id,
+            fresh.select("engine_id", "cycle", "received_at", *cfg.feature_names()), changed, tag=batch_id, at_most=new.count()
         )
     if not _applied(history, batch_id):
         history.update(new, tag=batch_id)
