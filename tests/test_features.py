@@ -3,6 +3,7 @@ hand-checked series."""
 
 from __future__ import annotations
 
+import glob
 import math
 
 import pytest
@@ -11,6 +12,7 @@ from wearline.config import DEFAULT
 from wearline.operators.labels import attach_last_cycle, engine_last_cycle, label_readings
 from wearline.operators.latest import last_n_cycles, latest_window_features
 from wearline.operators.rolling import rolling_features
+from wearline.plans import incremental, preparation
 
 from .helpers import approx, readings
 
@@ -127,3 +129,29 @@ def test_latest_equals_last_rolling_row_on_complete_data(spark):
     for e, r in last.items():
         for stat in ("mean", "std", "min", "max"):
             assert approx(latest[e][f"s_1_{stat}_w30"], r[f"s_1_{stat}_w30"], 1e-9)
+
+
+def test_stored_features_are_made_once_and_in_order(spark, scratch, monkeypatch):
+    """A feature table is neither computed again to count it nor sorted again."""
+    cfg = DEFAULT.with_(window=4, min_periods=2, sensors=("s_1",), block_cycles=7)
+    readings(spark, [(e, c, float(c)) for e in range(9) for c in range(20, 0, -1)]).write.parquet(f"{scratch}/readings.parquet")
+    runs = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            runs.add(len(batch))
+            yield batch
+
+    def counted(*args, **options):
+        made = rolling_features(*args, **options)
+        return made.mapInArrow(count, made.schema)
+
+    monkeypatch.setattr(incremental, "rolling_features", counted)
+    assert incremental.upsert_feature_table(spark, scratch, cfg=cfg).count() == runs.value == 9 * 19
+
+    made = rolling_features(spark.read.parquet(f"{scratch}/readings.parquet"), cfg)
+    monkeypatch.setattr(type(made), "sortWithinPartitions", None)
+    table_at, _ = preparation.write_feature_table(spark, made, scratch, cfg)
+    for file in glob.glob(f"{table_at}/*.parquet"):
+        rows = [tuple(r) for r in spark.read.parquet(file).select("engine_id", "cycle").collect()]
+        assert rows == sorted(rows)

@@ -73,7 +73,8 @@ def merge_features(table: SnapshotTable, readings: DataFrame, new: DataFrame, cf
     """Recompute the features of every engine with new rows from all of its
     readings, replacing only those engines' rows."""
     engines = checkpoint_cut(_engines(new))
-    table.update(rolling_features(join_small(readings, engines, ["engine_id"], "left_semi"), cfg), engines)
+    rows = join_small(readings, engines, ["engine_id"], "left_semi")
+    table.update(rolling_features(rows, cfg), engines, at_most=readings.count())
 
 
 def upsert_feature_table(
@@ -87,6 +88,6 @@ def upsert_feature_table(
     readings = read_readings(spark, tables)
     before, after = _split_at(readings, cutoff)
     table = SnapshotTable(spark, f"{job_dir(spark, 'upsert_feature_table', out_dir)}/features_w{cfg.window}")
-    table.replace(rolling_features(before, cfg))
+    table.replace(rolling_features(before, cfg), at_most=before.count())
     merge_features(table, readings.where(F.col("received_at").isNotNull()), after, cfg)
     return as_feature_array(table.read(), cfg, ["engine_id", "cycle", "rul", "will_fail_within_horizon"])
