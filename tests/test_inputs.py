@@ -145,6 +145,14 @@ def test_decoded_requests_leave_a_task_in_small_parts(spark):
     assert parse_requests(sent.coalesce(1)).where("engine_id = request_id").count() == 1001
 
 
+def test_request_vectors_search_a_decoded_map(spark):
+    body = '{"engine_id": 1, "features": {%s}}'  # made up for this test
+    sent = spark.createDataFrame([(1, body % '"a": 1, "b": "2"'), (2, body % '"b": 2, "a": 1, "c": 3'), (3, body % '"b": 2')], "request_id bigint, body string")
+    vectors = parse_requests(sent).select("request_id", ordered_vector(["a", "b"]).alias("v"))
+    assert "map_from_arrays" not in vectors._jdf.queryExecution().executedPlan().toString()
+    assert {r["request_id"]: r["v"] for r in vectors.collect()} == {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [None, 2.0]}
+
+
 def test_decode_body_rules():
     assert decode_body('{"engine_id": 1, "features": {"x": Infinity}}')[0]
     assert not decode_body('{"engine_id": true, "features": {}}')[0]

@@ -69,8 +69,11 @@ def missing_check(parsed_ok: DataFrame, manifest: tuple[str, ...] | list[str]) -
 
 
 def ordered_vector(manifest: tuple[str, ...] | list[str]) -> Column:
-    """The request's values of the manifest names, in manifest order."""
-    return F.transform(manifest_array(manifest), lambda n: F.try_element_at(F.col("features"), n))
+    """The request's values of the manifest names, in manifest order. Most senders
+    keep to that order, and need no search for each name."""
+    names = manifest_array(manifest)
+    found = F.transform(names, lambda n: F.try_element_at(F.col("features"), n))
+    return F.when(F.map_keys("features") == names, F.map_values("features")).otherwise(found)
 
 
 def score_parsed(parsed: DataFrame, model: LinearModel) -> DataFrame:

@@ -20,6 +20,7 @@ import json
 import math
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,14 +35,11 @@ PARSED_TYPE = T.StructType(
     [
         T.StructField("ok", T.BooleanType()),
         T.StructField("engine_id", T.LongType()),
-        T.StructField("names", T.ArrayType(T.StringType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
+        T.StructField("features", T.MapType(T.StringType(), T.DoubleType())),
     ]
 )
 
-ARROW_TYPE = pa.struct(
-    [("ok", pa.bool_()), ("engine_id", pa.int64()), ("names", pa.list_(pa.string())), ("values", pa.list_(pa.float64()))]
-)
+ARROW_TYPE = pa.struct([("ok", pa.bool_()), ("engine_id", pa.int64()), ("features", pa.map_(pa.string(), pa.float64()))])
 BODIES_AT_ONCE = 250
 
 
@@ -84,8 +82,8 @@ def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list |
         return False, None, None, None
     names, values = [], []
     for k, v in feats.items():
-        x = _number(v)
-        if x is None or any("\ud800" <= c <= "\udfff" for c in k):
+        x = v if type(v) is float else _number(v)
+        if x is None or not k.isascii() and any("\ud800" <= c <= "\udfff" for c in k):
             return False, None, None, None
         names.append(k)
         values.append(x)
@@ -94,11 +92,17 @@ def decode_body(body: str | None) -> tuple[bool, int | None, list | None, list |
 
 def decode_bodies(bodies: pa.Array) -> pa.Array:
     """``decode_body`` of each body, as PARSED_TYPE. Names and numbers are Python
-    objects, many times the size of a body, for BODIES_AT_ONCE bodies only."""
+    objects, many times the size of a body, for BODIES_AT_ONCE bodies only.
+
+    Features leave as a map. Built from two lists in Spark, it would be built anew
+    for every name that is looked up in it."""
     done = [pa.array([], ARROW_TYPE)]
     for first in range(0, len(bodies), BODIES_AT_ONCE):
-        parts = zip(*map(decode_body, bodies.slice(first, BODIES_AT_ONCE).to_pylist()))
-        done.append(pa.StructArray.from_arrays([pa.array(p, f.type) for p, f in zip(parts, ARROW_TYPE)], fields=list(ARROW_TYPE)))
+        ok, engines, names, values = zip(*map(decode_body, bodies.slice(first, BODIES_AT_ONCE).to_pylist()))
+        ends = pa.array(accumulate((len(n or ()) for n in names), initial=0), pa.int32())
+        keys, items = (pa.array(chain.from_iterable(part or () for part in parts), t) for parts, t in ((names, pa.string()), (values, pa.float64())))
+        columns = [pa.array(ok, pa.bool_()), pa.array(engines, pa.int64()), pa.MapArray.from_arrays(ends, keys, items)]
+        done.append(pa.StructArray.from_arrays(columns, fields=list(ARROW_TYPE)))
     return pa.concat_arrays(done)
 
 
@@ -125,5 +129,5 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.col("request_id").cast("bigint").alias("request_id"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("malformed")).alias("status"),
         F.when(ok, F.col("_p.engine_id")).alias("engine_id"),
-        F.when(ok, F.map_from_arrays(F.col("_p.names"), F.col("_p.values"))).alias("features"),
+        F.when(ok, F.col("_p.features")).alias("features"),
     )
