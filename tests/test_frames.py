@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from wearline.operators.frames import sliding_moments
+from wearline.operators.training import scaling_stats
 
 
 @pytest.mark.parametrize("window", [1, 2, 5, 30, 100])
@@ -32,3 +33,10 @@ def test_frames_equal_direct_statistics(window, rows):
                 assert (found.low[i, c], found.high[i, c]) == (frame.min(), frame.max())
                 if frame.min() == frame.max():
                     assert found.squares[i, c] == 0
+
+
+def test_wide_rows_are_summed_up_from_one_array(spark):
+    rows = spark.createDataFrame([(1.0, 5.0), (3.0, None)], "a double, b double")
+    stats = scaling_stats(rows, ["a", "b"])
+    assert "array(a" in stats._jdf.queryExecution().executedPlan().toString()
+    assert {r["feature"]: (r["center"], r["std"], r["scale"]) for r in stats.collect()} == {"a": (2.0, 1.0, 1.0), "b": (5.0, 0.0, 1.0)}
