@@ -7,8 +7,10 @@ import glob
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from wearline.config import DEFAULT
+from wearline.operators import rolling
 from wearline.operators.labels import attach_last_cycle, engine_last_cycle, label_readings
 from wearline.operators.latest import last_n_cycles, latest_window_features
 from wearline.operators.rolling import rolling_features
@@ -155,3 +157,16 @@ def test_stored_features_are_made_once_and_in_order(spark, scratch, monkeypatch)
     for file in glob.glob(f"{table_at}/*.parquet"):
         rows = [tuple(r) for r in spark.read.parquet(file).select("engine_id", "cycle").collect()]
         assert rows == sorted(rows)
+
+
+def test_feature_tasks_stay_small_with_many_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = readings(spark, [(e, c, float(c)) for e in range(40) for c in range(1, 16)])
+        features = rolling.rolling_features(rows, DEFAULT).select(F.spark_partition_id().alias("task"))
+        sizes = [r["count"] for r in features.groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(sizes) == 40 * 6 and max(sizes) <= 60
