@@ -149,6 +149,15 @@ def test_models_of_one_table_share_passes(spark, monkeypatch):
         assert [model.intercept, *model.weights] == pytest.approx([alone.intercept, *alone.weights], abs=1e-6)
 
 
+def test_rows_reach_the_fit_in_blocks(spark):
+    df = spark.range(9000).selectExpr("cast(id as double) a", "cast(id % 7 as double) b").coalesce(1)
+    stats = T.scaling_stats(df, ["a", "b"]).orderBy("position").collect()
+    batches = T.scaled_inputs(df, stats, [F.col("b")]).toArrow().to_batches()
+    x, w = (np.concatenate(part) for part in zip(*T.blocks_of(iter(batches), 3)))
+    assert sum(map(len, batches)) < 10 and x.shape == (9000, 3) and (w[:, 0] == np.arange(9000) % 7).all()
+    assert np.allclose(x[:, :2].mean(0), 0) and np.allclose(x[:, :2].std(0), 1) and (x[:, 2] == 1).all()
+
+
 def test_fit_refuses_single_class(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "f1 double, will_fail_within_horizon bigint")
     with pytest.raises(ValueError):

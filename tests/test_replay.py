@@ -112,3 +112,27 @@ def test_archives_are_learned_from_once(spark, data_root, scratch):
     assert record["test_size_engines"] == np.ceil(0.2 * engines) and record["train_size_engines"] == engines - record["test_size_engines"]
     assert ingest.archives_to_model(spark, tables, cfg, scratch).collect() == [record]
     assert spark.read.parquet(f"{scratch}/features_w30").select(*ingest.ARCHIVE_ENGINE).distinct().count() == engines
+
+
+def test_features_as_known_equal_those_of_each_month(spark, monkeypatch):
+    """Made-up readings; some arrive months after later cycles, some are missing or come twice."""
+    random = np.random.default_rng(7)
+    rows = []
+    for engine in range(1, 5):
+        for cycle in range(1, 61):
+            late = 40 * int(random.integers(1, 3)) if engine < 4 and random.random() < 0.08 else 0
+            rows += [(engine, cycle, float(random.normal()), 86_400 * (cycle + late) + len(rows))] * (1 + (cycle % 17 == 0))
+    rows += [(None, 1, 0.5, 1), (1, None, 0.5, 1)]
+    cfg, calls = replace(DEFAULT, sensors=("s_1", "s_2"), window=7, min_periods=5), []
+    given = readings(spark, rows, {"s_2": lambda i: None if i % 5 == 0 else float(i % 11)}).withColumn("month", F.trunc("received_at", "month"))
+    months = sorted(m for (m,) in given.select("month").distinct().collect())
+    monkeypatch.setattr(replay, "rolling_features", lambda *a, **k: calls.append(1) or rolling_features(*a, **k))
+    found = replay.features_as_known(given, months, cfg).collect()
+    assert len(calls) == 2 and len(months) > 3 and any(r["known"] for r in found)
+    for month in months:
+        right = rolling_features(given.where(F.col("month") <= F.lit(month)), cfg, carry=("month",), with_labels=False)
+        expected = sorted(tuple(r[c] for c in ["engine_id", "cycle", "month", *cfg.feature_names()]) for r in right.collect())
+        own = [r for r in found if r["month"] <= month and (r["known"] == month if r["known"] else month not in r["revised"])]
+        own = sorted(tuple(r[c] for c in ["engine_id", "cycle", "month", *cfg.feature_names()]) for r in own)
+        assert [r[:3] for r in own] == [r[:3] for r in expected]
+        assert np.allclose([r[3:] for r in own], [r[3:] for r in expected])

@@ -19,7 +19,7 @@ from ..config import DEFAULT, DEFAULT_MODEL_VERSION, FleetConfig
 from ..operators import metrics as M
 from ..operators import training as T
 from ..operators.deployed import load_deployed, score_wide
-from ..operators.latest import latest_window_stats
+from ..operators.latest import last_n_cycles, latest_window_stats
 from ..operators.rolling import rolling_features
 from ..operators.running import running
 from ..session import checkpoint_cut, job_dir
@@ -30,6 +30,10 @@ from .monitoring import scored_requests
 from .workshop import TRUTH, engine_ends, true_label
 
 DAY_MICROS = 86_400_000_000
+BACKTEST_SCHEMA = (
+    "month date, train_engines bigint, train_rows bigint, test_engines bigint, test_rows bigint, "
+    "roc_auc double, f1 double, recall double, precision double"
+)
 
 
 def _answer(readings: DataFrame, asked: DataFrame, keys: list[str], cfg: FleetConfig) -> DataFrame:
@@ -124,8 +128,39 @@ def _month_of(at: Column) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(DAY_MICROS)).cast("int")), "month").cast("date")
 
 
-def _starts(month: date) -> Column:
-    return F.timestamp_micros(F.lit((month - date(1970, 1, 1)).days * DAY_MICROS))
+def features_as_known(readings: DataFrame, months: list[date], cfg: FleetConfig = DEFAULT) -> DataFrame:
+    """Feature rows as they were at the end of every month, each built once.
+
+    ``readings`` have the ``month`` in which they arrived. A frame changes only
+    when a later month brings a reading of the engine that belongs before the
+    frame's end. All other rows are right from their month on; ``known`` is NULL,
+    and ``revised`` lists the months at whose end the row looked different. For
+    these months there is another row, with the month as ``known``.
+    """
+    names, has_cycle = cfg.feature_names(), readings.dropna(subset=["engine_id", "cycle"])
+    late = []
+    for month in months:
+        first = F.min(F.when(F.col("month") > F.lit(month), F.col("cycle")))
+        last = F.max(F.when(F.col("month") <= F.lit(month), F.col("cycle")))
+        late.append(F.when(first <= last, F.struct(F.lit(month).alias("known"), first.alias("since"))))
+    found = has_cycle.groupBy("engine_id").agg(F.array_compact(F.array(*late)).alias("late"))
+    revisions = checkpoint_cut(found.where(F.size("late") > 0))
+
+    final = rolling_features(has_cycle, cfg, carry=("received_at", "month"), with_labels=False)
+    different = F.filter("late", lambda r: r["since"] <= F.col("cycle"))
+    final = join_small(final, revisions, ["engine_id"], "left", salt_col="cycle").withColumn(
+        "revised", F.coalesce(F.transform(different, lambda r: r["known"]), F.array().cast("array<date>"))
+    )
+
+    keys = ("engine_id", "known")
+    then = join_small(has_cycle, revisions, ["engine_id"], salt_col="cycle").select(*has_cycle.columns, F.inline("late")).where("month <= known")
+    before = last_n_cycles(then.where("cycle < since"), cfg.window - 1, cfg, keys).drop("position")
+    rows = checkpoint_cut(then.where("cycle >= since").unionByName(before).withColumn("_changed", F.col("cycle") >= F.col("since")))
+    other = rolling_features(rows, cfg, keys, carry=("received_at", "month"), with_labels=False, only="_changed")
+    columns = ["engine_id", "cycle", "month", "known", "revised", *names]
+    return final.withColumn("known", F.lit(None).cast("date")).select(*columns).unionByName(
+        other.withColumn("revised", F.array().cast("array<date>")).select(*columns)
+    )
 
 
 def monthly_backtest(
@@ -135,46 +170,48 @@ def monthly_backtest(
     did on the readings that arrived in that month from the other engines.
 
     Labels are those of the workshop's records; rows they do not settle are left
-    out. Each month's model is saved under ``model/<month>`` in the job's folder.
+    out. Features are built once, and all months' models are fitted in shared
+    passes. Each is saved under ``model/<month>`` in the job's folder.
     Measures are NULL where no model could be fitted or there was nothing to test.
     """
-    readings, names = read_readings(spark, tables), cfg.feature_names()
-    removals = checkpoint_cut(read_removals(spark, tables).select("engine_id", "removed_at", "removal_cycle", "failed"))
-    ends = checkpoint_cut(
-        engine_ends(readings, removals.drop("removed_at")).drop("last_cycle").join(removals.select("engine_id", "removed_at"), "engine_id", "left")
-    )
-    truth = true_label(F.col("end") - F.col("cycle"), F.col("failed"), cfg.horizon)
+    readings, names = read_readings(spark, tables).withColumn("month", _month_of(F.col("received_at"))), cfg.feature_names()
+    readings = readings.where("month is not null")
+    removals = read_removals(spark, tables).select("engine_id", "removal_cycle", "failed", _month_of(F.col("removed_at")).alias("gone"))
+    ends = checkpoint_cut(engine_ends(readings, removals.drop("gone")).drop("last_cycle").join(removals.select("engine_id", "gone"), "engine_id", "left"))
     folder = job_dir(spark, "monthly_backtest", out_dir)
+    months = sorted(m for (m,) in readings.select("month").distinct().collect())
+    if not months:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
 
-    def labelled(known: DataFrame, engines: DataFrame) -> DataFrame:
-        own = join_small(known, engines.select("engine_id"), ["engine_id"], "left_semi")
-        features = rolling_features(own, cfg, carry=("received_at",), with_labels=False)
-        rows = join_small(features, engines, ["engine_id"], salt_col="cycle").withColumn(TRUTH, truth)
-        return rows.where(F.col(TRUTH).isNotNull()).select("engine_id", "received_at", TRUTH, *names)
-
-    def sizes(rows: DataFrame, side: str) -> list[Column]:
-        return [F.count_distinct("engine_id").alias(f"{side}_engines"), F.count("*").alias(f"{side}_rows")]
-
-    months = [m for (m,) in readings.select(_month_of(F.col("received_at"))).distinct().dropna().collect()]
-    counts, scored = [], []
-    for month in sorted(months):
-        start, end = _starts(month), _starts(date(month.year + month.month // 12, month.month % 12 + 1, 1))
-        gone = F.coalesce(F.col("removed_at") < start, F.lit(False))
-        train = checkpoint_cut(labelled(readings.where(F.col("received_at") < start), ends.where(gone)))
-        test = labelled(readings.where(F.col("received_at") < end), ends.where(~gone)).where(F.col("received_at") >= start)
-        test = checkpoint_cut(test.select("engine_id", TRUTH, *names))
-        counts.append(train.agg(*sizes(train, "train")).crossJoin(test.agg(*sizes(test, "test"))).withColumn("month", F.lit(month)))
-        if train.select(TRUTH).distinct().count() == 2:
-            model = T.fit_logistic(train, names, cfg, cfg.model_version, TRUTH)
-            save_model(spark, model, f"{folder}/model/{month}")
-            scored.append(score_wide(test, model, [TRUTH]).withColumnRenamed(TRUTH, M.LABEL).withColumn("month", F.lit(month)))
-    columns = ["month", "train_engines", "train_rows", "test_engines", "test_rows"]
-    if not counts:
-        return spark.createDataFrame([], "month date, train_engines bigint, train_rows bigint, test_engines bigint, test_rows bigint, "
-                                         "roc_auc double, f1 double, recall double, precision double")
-    result = reduce(DataFrame.unionByName, counts).select(*columns)
-    if not scored:
+    truth = true_label(F.col("end") - F.col("cycle"), F.col("failed"), cfg.horizon)
+    known = join_small(features_as_known(readings, months, cfg), ends, ["engine_id"], salt_col="cycle").withColumn(TRUTH, truth)
+    rows = checkpoint_cut(known.where(F.col(TRUTH).isNotNull()).select("engine_id", "month", "known", "revised", "gone", TRUTH, *names))
+
+    def as_of(month: date) -> Column:
+        return F.when(F.col("known").isNull(), ~F.array_contains("revised", F.lit(month))).otherwise(F.col("known") == F.lit(month))
+
+    train, test = {}, {}
+    for before, month in zip([None, *months], months):
+        gone = F.coalesce(F.col("gone") < F.lit(month), F.lit(False))
+        train[month] = gone & (F.col("month") < F.lit(month)) & as_of(before) if before else F.lit(False)
+        test[month] = ~gone & (F.col("month") == F.lit(month)) & as_of(month)
+    sides = {f"{side}_{i}": of for side, each in (("train", train), ("test", test)) for i, of in enumerate(each.values())}
+    failing = {f"failing_{i}": of & (F.col(TRUTH) == 1) for i, of in enumerate(train.values())}
+    by_engine = rows.groupBy("engine_id").agg(*[F.count_if(of).alias(name) for name, of in (sides | failing).items()])
+    n = by_engine.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*sides, *failing)], *[F.count_if(F.col(name) > 0).alias(f"{name}_engines") for name in sides]
+    ).first()
+    counts = [(m, n[f"train_{i}_engines"], n[f"train_{i}"], n[f"test_{i}_engines"], n[f"test_{i}"]) for i, m in enumerate(months)]
+    result = spark.createDataFrame(counts, BACKTEST_SCHEMA.split(", roc_auc")[0])
+
+    fitted = [month for i, month in enumerate(months) if 0 < n[f"failing_{i}"] < n[f"train_{i}"]]
+    if not fitted:
         return result.select("*", *[F.lit(None).cast("double").alias(c) for c in ("roc_auc", "f1", "recall", "precision")])
+    learned = rows.where(reduce(Column.__or__, [train[month] for month in fitted]))
+    scored = []
+    for month, model in zip(fitted, T.fit_each(learned, names, cfg, cfg.model_version, [(train[month], TRUTH) for month in fitted])):
+        save_model(spark, model, f"{folder}/model/{month}")
+        scored.append(score_wide(rows.where(test[month]), model, [TRUTH]).withColumnRenamed(TRUTH, M.LABEL).withColumn("month", F.lit(month)))
     tested = checkpoint_cut(reduce(DataFrame.unionByName, scored))
     measures = M.roc_auc(tested, ["month"]).join(M.class_one_rates(M.confusion_counts(tested, by=["month"])), "month")
-    return result.join(measures, "month", "left").select(*columns, "roc_auc", "f1", "recall", "precision")
+    return result.join(measures, "month", "left").select(*result.columns, "roc_auc", "f1", "recall", "precision")
