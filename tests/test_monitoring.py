@@ -101,6 +101,21 @@ def test_distance_between_requests_and_table(spark):
     assert found[1]["distance"] == 1.0 and (found[2]["distance"], found[2]["request_mean"]) == (None, None)
 
 
+def test_distance_counts_few_values_singly(spark, monkeypatch):
+    random, rows, expected, counted = np.random.default_rng(3), [], [], []
+    sides = [(random.normal(size=2000), random.normal(0.5, 2, 6000)), (random.normal(size=2000), random.normal(9, 1, 6000)), (np.ones(9), np.ones(5))]
+    sides.append((np.append(random.normal(size=2000), [1e12, -1e12]), np.append(random.normal(0.3, 1, 4000), np.zeros(2000))))
+    for position, (request, table) in enumerate(sides):
+        rows += [(position, float(v), side) for side, of in (("request", request), ("table", table)) for v in of]
+        every, request, table = (np.sort(np.round(v, 6)) for v in (np.append(request, table), request, table))
+        share = [np.searchsorted(of, every, side="right") / len(of) for of in (request, table)]
+        expected.append(np.abs(share[0] - share[1]).max())
+    monkeypatch.setattr(monitoring, "running", lambda rows, *a: counted.append(rows.count()) or running(rows, *a))
+    found = monitoring.distance_by_feature(spark.createDataFrame(rows, "position int, value double, side string"))
+    assert [r["distance"] for r in found.orderBy("position").collect()] == pytest.approx(expected, abs=1e-12)
+    assert sum(counted) < len(rows) / 10
+
+
 def test_drivers_add_up_to_the_risk(spark, small):
     model = deployed.load_deployed(spark, small, "logreg_v1")
     risk = {r["engine_id"]: r["failure_risk"] for r in deployed.score_fleet_latest(spark, small).where("status = 'scored'").collect()}
