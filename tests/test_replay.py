@@ -14,6 +14,7 @@ from wearline.config import DEFAULT
 from wearline.operators.deployed import load_deployed
 from wearline.operators.latest import latest_window_features
 from wearline.operators.rolling import rolling_features
+from wearline.operators.running import running
 from wearline.plans import ingest, replay, similar
 from wearline.plans.forecast import past_lives
 from wearline.plans.monitoring import scored_requests
@@ -41,6 +42,22 @@ def test_windows_hold_what_had_arrived(spark):
             assert sorted(found.get(request, [])) == sorted(r[2] for r in last)
 
 
+def test_only_large_engines_are_numbered_in_time(spark, monkeypatch):
+    """Engine 1 has more readings than two windows; engine 3 has no request. One
+    request comes twice, others lack a time or an engine."""
+    numbered = []
+    monkeypatch.setattr(replay, "running", lambda rows, *a: numbered.extend(rows.collect()) or running(rows, *a))
+    rows = [(1, c, float(c), c) for c in range(10)] + [(e, c, float(c), c) for e in (2, 3) for c in range(5)] + [(2, None, 9.0, 1)]
+    asked = [(1, 1, 7), (2, 2, 3), (2, 2, 3), (3, 2, None), (4, None, 3)]
+    requests = spark.createDataFrame(
+        [(i, e, None if t is None else T0 + timedelta(seconds=t)) for i, e, t in asked], "request_id bigint, engine_id bigint, received_at timestamp"
+    )
+    found = replay.windows_at_requests(readings(spark, rows), requests, replace(DEFAULT, window=3, min_periods=1), 2).collect()
+    assert sorted((r["request_id"], r["cycle"]) for r in found) == [(1, 5), (1, 6), (1, 7), *[(2, c) for c in (1, 2, 3) for _ in range(2)]]
+    assert {r["engine_id"] for r in numbered} == {1}
+    assert len(numbered) == 8 + 1  # the readings that its request can see, and the request
+
+
 def test_replayed_risks_follow_from_stored_readings(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     model, stored = load_deployed(spark, tables, "logreg_v1"), read_readings(spark, tables)

Exchange readings once in replay_served_requests

Symptom: replay_served_requests shuffled about nine times its input, since all readings were sorted by time, numbered and cut into blocks, although that only serves engines too large for one task.
Evidence: over 0.07 GB it wrote and read 665 MB of shuffle data; two full exchanges of the readings and two more of their remaining rows took most of it.
Fix: readings after an engine's last request are dropped first, and ordinary engines go to their task in a single exchange; only engines with over 1024 requests or 30,720 readings are numbered and cut into blocks. The window's risk and values come from one pass instead of a join.
Effect: at 1 GB of input CPU 1876 -> 1039 s, shuffle 6.69 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.22 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 472 -> 219 MB; at 6 GB of input CPU 6771 -> 4339 s, shuffle 40.83 -> 20.15 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 7.33 GB, longest task 76 -> 19 s, peak JVM execution memory of a task 638 -> 445 MB; with hot keys, at 1 GB of input CPU 1386 -> 1401 s, shuffle 6.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.22 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 505 -> 268 MB.

@@ -62,21 +62,17 @@ def _answer(readings: DataFrame, asked: DataFrame, keys: list[str], cfg: FleetCo
     return rows.groupBy(*keys).applyInArrow(follow, f"{types}, _ask bigint")
 
 
-def windows_at_requests(readings: DataFrame, requests: DataFrame, cfg: FleetConfig = DEFAULT, block: int = 1024) -> DataFrame:
-    """For every request (request_id, engine_id, received_at), the last
-    ``cfg.window`` readings by cycle of its engine that had arrived by then.
+def _in_blocks(arrived: DataFrame, asks: DataFrame, cfg: FleetConfig, block: int) -> tuple[DataFrame, DataFrame]:
+    """Readings and requests of engines too large for one task, with ``_block``.
 
     An engine's requests are numbered in time, and a reading's turn is the
     number of requests before it. Only the last readings of a turn can matter.
-    Turns are followed in blocks, each starting from the window that the blocks
-    before it leave, so a task holds ``block`` windows of an engine at most.
+    A block holds ``block`` turns and starts with the window that the blocks before
+    it leave, so a task holds ``block`` windows of an engine at most.
     """
-    arrived = readings.select(*READING_COLS).dropna(subset=["engine_id", "cycle", "received_at"])
-    events = arrived.withColumn("_request", F.lit(0)).unionByName(
-        requests.select("request_id", "engine_id", "received_at", F.lit(1).alias("_request")), allowMissingColumns=True
-    )
+    events = arrived.withColumn("_request", F.lit(0)).unionByName(asks.withColumn("_request", F.lit(1)), allowMissingColumns=True)
     # At equal times readings (0) come before requests (1).
-    counted = running(events, F.sum, ["_request"], ["received_at", "_request", "request_id"], ["engine_id"])
+    counted = running(events, F.sum, ["_request"], ["received_at", "_request", "_ask"], ["engine_id"])
     turn = F.col("upto__request") - F.col("_request")
     placed = counted.withColumn("_turn", turn).withColumn("_block", F.floor(turn / F.lit(block)))
     latest_first = [F.col(c).desc_nulls_last() for c in ["cycle", *cfg.frame_order("received_at")]]
@@ -85,13 +81,39 @@ def windows_at_requests(readings: DataFrame, requests: DataFrame, cfg: FleetConf
         latest = Window.partitionBy("engine_id", part).orderBy(*latest_first)
         return rows.withColumn("_last", F.row_number().over(latest)).where(F.col("_last") <= cfg.window).drop("_last")
 
-    columns = [*READING_COLS, "_turn", "_block"]
-    own = checkpoint_cut(last_of(placed.where("_request = 0").select(*columns), "_turn"))
-    asked = checkpoint_cut(placed.where("_request = 1").select("engine_id", "_turn", "_block", F.col("request_id").alias("_ask")))
+    own = checkpoint_cut(last_of(placed.where("_request = 0").select(*READING_COLS, "_turn", "_block"), "_turn")).drop("_turn")
+    asked = checkpoint_cut(placed.where("_request = 1").select(*asks.columns, "_block"))
     starts = asked.where("_block > 0").select("engine_id", (F.col("_block") - 1).alias("_turn"), F.col("_block").alias("_ask")).distinct()
-    by_block = last_of(own, "_block").drop("_turn").withColumnRenamed("_block", "_turn")
-    before = _answer(by_block, starts, ["engine_id"], cfg).withColumnRenamed("_ask", "_block").withColumn("_turn", F.lit(-1).cast("bigint"))
-    return _answer(own.unionByName(before), asked, ["engine_id", "_block"], cfg).withColumnRenamed("_ask", "request_id")
+    by_block = last_of(own, "_block").withColumnRenamed("_block", "_turn")
+    before = _answer(by_block, starts, ["engine_id"], cfg).withColumnRenamed("_ask", "_block")
+    return own.unionByName(before), asked
+
+
+def windows_at_requests(readings: DataFrame, requests: DataFrame, cfg: FleetConfig = DEFAULT, block: int = 1024) -> DataFrame:
+    """For every request (request_id, engine_id, received_at), the last
+    ``cfg.window`` readings by cycle of its engine that had arrived by then.
+
+    Readings that arrived after their engine's last request are left out first.
+    An engine with at most ``block`` requests and as many windows of readings is
+    then followed by one task, which takes a single exchange of the readings.
+    Only larger engines are cut into blocks.
+    """
+    arrived = readings.select(*READING_COLS).dropna(subset=["engine_id", "cycle", "received_at"])
+    asks = requests.select("engine_id", "received_at", F.col("request_id").alias("_ask")).dropna(subset=["engine_id", "received_at"])
+    asked = asks.groupBy("engine_id").agg(F.count("*").alias("_asks"), F.max("received_at").alias("_until"))
+    sizes = asked.join(arrived.groupBy("engine_id").agg(F.count("*").alias("_rows")), "engine_id")
+    is_large = (F.col("_asks") > block) | (F.col("_rows") > block * cfg.window)
+    engines = checkpoint_cut(sizes.select("engine_id", "_until", is_large.alias("_large")))
+
+    needed = join_small(arrived, engines, ["engine_id"], salt_col="cycle").where("received_at <= _until")
+    asks = join_small(asks, engines, ["engine_id"], salt_col="_ask").drop("_until")
+    sides = [df.where("not _large").drop("_large", "_until").withColumn("_block", F.lit(0).cast("bigint")) for df in (needed, asks)]
+    if not engines.where("_large").isEmpty():
+        # Stored, since a range exchange reads its rows twice.
+        large = _in_blocks(*[checkpoint_cut(df.where("_large").drop("_large", "_until")) for df in (needed, asks)], cfg, block)
+        sides = [small.unionByName(cut) for small, cut in zip(sides, large)]
+    rows, asked = [df.withColumn("_turn", F.unix_micros("received_at")) for df in sides]
+    return _answer(rows, asked.drop("received_at"), ["engine_id", "_block"], cfg).withColumnRenamed("_ask", "request_id")
 
 
 def replay_served_requests(
@@ -109,14 +131,14 @@ def replay_served_requests(
     )
     windows = windows_at_requests(read_readings(spark, tables), requests, cfg)
     stats = checkpoint_cut(latest_window_stats(windows, cfg, ("request_id",)))
-    stored = score_latest(stats, model, ("request_id",)).select("request_id", "status", F.col(M.RISK).alias("stored_risk"))
-    features = stats.select("request_id", F.array(*[F.col(n) for n in model.manifest]).alias("window"))
+    with_window = stats.withColumn("window", F.array(*[F.col(n) for n in model.manifest]))
+    stored = score_latest(with_window, model, ("request_id", "window")).withColumnRenamed(M.RISK, "stored_risk")
     gaps = []
     for i, (name, scale) in enumerate(zip(model.manifest, model.scales)):
         gap = (F.col("values")[i] - F.col("window")[i]) / F.lit(scale)
         gaps.append(F.struct(F.round(F.abs(gap), 6).alias("size"), F.lit(-i).alias("back"), gap.alias("gap"), F.lit(name).alias("name")))
     largest = F.when(F.col("status") == "scored", F.array_max(F.array(*gaps)))
-    joined = requests.join(stored.join(features, "request_id"), "request_id", "left").withColumn("_largest", largest)
+    joined = requests.join(stored.select("request_id", "status", "stored_risk", "window"), "request_id", "left").withColumn("_largest", largest)
     return joined.select(
         "request_id", "engine_id", "served_risk", F.coalesce("status", F.lit("no_readings")).alias("status"), "stored_risk",
         F.col("_largest.name").alias("feature"), F.col("_largest.gap").alias("difference"),
