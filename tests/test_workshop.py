@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 from collections import Counter
 from datetime import datetime
+from math import isfinite
+from statistics import median
 
 import duckdb
 import pytest
 
 from wearline.plans import workshop
+from wearline.sources.joins import join_small
 
 from .helpers import readings
 
@@ -39,6 +42,26 @@ def test_jobs_equal_reference_sql(spark, data_root, job, sql):
     assert expected and Counter(map(_plain, job(spark, tables).collect())) == expected
 
 
+def test_medians_only_where_a_spike_is_possible(spark, monkeypatch):
+    """Made-up series of s_1. Those of engines 1, 5 and 6 stay within half of their smallest size."""
+    series = {
+        1: [10.0, 11.0, 10.0, 12.0], 2: [10.0, 10.0, 100.0, 100.0, 10.0], 3: [-10.0, -11.0, -90.0], 4: [0.0, 0.0, 0.0, 5.0],
+        5: [None, float("nan"), float("inf")], 6: [1.0, 1.5, 1.5], 7: [-1.0, 3.0, 2.0, None], None: [1.0, 100.0],
+    }
+    joined = {}
+    monkeypatch.setattr(workshop, "join_small", lambda big, small, *a, **k: joined.update({len(joined): small}) or join_small(big, small, *a, **k))
+    rows = readings(spark, [(engine, c, v) for engine, values in series.items() for c, v in enumerate(values)])
+    found = [(r["engine_id"], *s) for r in workshop.spikes_of(rows).collect() for s in r["spikes"]]
+    expected = []
+    for engine, values in series.items():
+        known = [v for v in values if engine and v is not None and isfinite(v)]
+        middle = median(known) if known else 0
+        expected += [(engine, "s_1", v, middle) for v in known if middle and abs(v - middle) > 0.5 * abs(middle)]
+    assert Counter(found) == Counter(expected) and len(found) == 4
+    medians = joined[len(joined) - 1]
+    assert {r["engine_id"] for r in medians.collect()} == {2, 3, 4, 7}
+
+
 def test_alarms_by_cause(spark, scratch):
     """Made-up engines under a model that raises an alarm where s_1 averages over 5."""
     at = datetime(2026, 1, 1)

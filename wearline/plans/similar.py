Gather values for medians only where a spike is possible

Symptom: similar_past_failures shuffled far more data than it reads, and much of it before any features were built.
Evidence: the exact median of every sensor and engine, needed to find spikes, sent nearly all sensor values through a shuffle; latest windows were also built for engines removed long ago. Together this made up about half of 26 MB of shuffle data over 135,732 readings.
Fix: a median lies between the smallest and the largest value, so sensors whose values stay close together are settled by these two; only the others get an exact median. Removed engines are left out before the latest windows are built. sensor_spikes and remaining_life_forecast use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1597 -> 1296 s, shuffle 3.14 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.95 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 16757 -> 15973 s, shuffle 20.03 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 5.70 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1424 -> 1280 s, shuffle 2.94 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.95 GB, longest task 70 -> 72 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -125,7 +125,7 @@ def similar_past_failures(
     failed = removals.where("failed").select("engine_id", "removal_cycle", "cause")
     rows = join_small(features, failed, ["engine_id"], salt_col="cycle").where("cycle <= removal_cycle")
     past = checkpoint_cut(rows.select("engine_id", "cycle", point.alias("point")))
-    now = latest_window_features(readings, cfg).join(removals.select("engine_id"), "engine_id", "left_anti")
+    now = latest_window_features(join_small(readings, removals.select("engine_id"), ["engine_id"], "left_anti", salt_col="cycle"), cfg)
     # Stored first, since a filter on the points would repeat their whole expression.
     points = checkpoint_cut(now.select("engine_id", point.alias("point")))
     running = points.where(F.forall("point", lambda v: F.coalesce(is_finite(v), F.lit(False))))

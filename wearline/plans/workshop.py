@@ -161,9 +161,22 @@ def train_on_recorded_failures(
 def spikes_of(readings: DataFrame, cfg: FleetConfig = DEFAULT, share: float = 0.5) -> DataFrame:
     """``readings`` with ``spikes``, an array of sensor, value and median for
     every finite value that differs from the engine's median of that sensor by
-    more than ``share`` of the median. A median of 0 gives none."""
+    more than ``share`` of the median. A median of 0 gives none.
+
+    An exact median needs all values of an engine in one place. It lies between the
+    smallest and the largest value, so where these are close to each other there
+    is no spike, and the median is not needed.
+    """
     values = {s: finite_or_null(F.col(s)) for s in cfg.sensors}
-    medians = readings.dropna(subset=["engine_id"]).groupBy("engine_id").agg(*[F.median(v).alias(f"_m_{s}") for s, v in values.items()])
+    known, ranges, wide = readings.dropna(subset=["engine_id"]), [], []
+    for s, v in values.items():
+        low, high = F.min(v), F.max(v)
+        ranges.append((high - low > share * F.greatest(low, -high, F.lit(0.0))).alias(f"_wide_{s}"))
+        wide.append(F.coalesce(F.col(f"_wide_{s}"), F.lit(False)))
+    suspects = checkpoint_cut(known.groupBy("engine_id").agg(*ranges).where(reduce(Column.__or__, wide)))
+    medians = join_small(known, suspects, ["engine_id"], salt_col="cycle").groupBy("engine_id").agg(
+        *[F.median(F.when(F.col(f"_wide_{s}"), v)).alias(f"_m_{s}") for s, v in values.items()]
+    )
     found = []
     for s, v in values.items():
         median = F.col(f"_m_{s}")
