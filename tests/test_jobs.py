@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 import os
 import shutil
+from collections import Counter
+from datetime import timedelta, timezone
 
 import duckdb
 import pytest
@@ -15,6 +17,8 @@ from wearline.operators import labels as L
 from wearline.plans import incremental, preparation
 from wearline.streaming import jobs as streams
 
+from .helpers import T0, readings
+
 
 def _key(v):
     """A sort key: floats coarsely rounded, timestamps without zone."""
@@ -77,6 +81,21 @@ def test_job_matches_reference_sql(spark, small, duck, job, sql):
     assert _same(job(spark, small).collect(), duck.sql(sql).fetchall())
 
 
+def test_upsert_aggregates_readings_once_for_each_step(spark, scratch, monkeypatch):
+    """Made-up engines: 1 gets new rows, 2 does not, and odd rows have no engine or cycle."""
+    indexes, build = [], incremental.rolling_features
+    monkeypatch.setattr(incremental, "rolling_features", lambda *a, **k: indexes.append(k["index"]) or build(*a, **k))
+    rows = [(e, c, float(c), c) for e in (1, 2) for c in range(20)] + [(1, 20, 5.0, 100), (1, 20, 5.0, 100), (None, 1, 1.0, 100), (3, None, 1.0, 1)]
+    readings(spark, rows).write.parquet(f"{scratch}/readings.parquet")
+    found = incremental.upsert_feature_table(spark, scratch, (T0 + timedelta(seconds=50)).replace(tzinfo=timezone.utc)).collect()
+    assert Counter((r["engine_id"], r["cycle"], r["rul"]) for r in found) == Counter(
+        [(1, c, 20 - c) for c in (*range(9, 21), 20)] + [(2, c, 19 - c) for c in range(9, 20)]
+    )
+    assert [index.rows for index in indexes] == [40, 22]
+    for index in indexes:
+        assert "Aggregate" not in index.table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_relabel_and_upsert_equal_full_recompute(spark, small, duck):
     relabelled = incremental.relabel_on_new_cycles(spark, small).collect()
     assert _same(relabelled, duck.sql(L.LABEL_READINGS_SQL).fetchall())

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, FleetConfig
+from ..operators.blocks import build_block_index
 from ..operators.labels import label_readings
 from ..operators.rolling import as_feature_array, rolling_features
 from ..session import checkpoint_cut, job_dir
@@ -74,7 +75,8 @@ def merge_features(table: SnapshotTable, readings: DataFrame, new: DataFrame, cf
     readings, replacing only those engines' rows."""
     engines = checkpoint_cut(_engines(new))
     rows = join_small(readings, engines, ["engine_id"], "left_semi")
-    table.update(rolling_features(rows, cfg), engines, at_most=readings.count())
+    index = build_block_index(rows, ["engine_id"], cfg, store=True)
+    table.update(rolling_features(rows, cfg, index=index), engines, at_most=index.rows)
 
 
 def upsert_feature_table(
@@ -88,6 +90,7 @@ def upsert_feature_table(
     readings = read_readings(spark, tables)
     before, after = _split_at(readings, cutoff)
     table = SnapshotTable(spark, f"{job_dir(spark, 'upsert_feature_table', out_dir)}/features_w{cfg.window}")
-    table.replace(rolling_features(before, cfg), at_most=before.count())
+    index = build_block_index(before, ["engine_id"], cfg, store=True)
+    table.replace(rolling_features(before, cfg, index=index), at_most=index.rows)
     merge_features(table, readings.where(F.col("received_at").isNotNull()), after, cfg)
     return as_feature_array(table.read(), cfg, ["engine_id", "cycle", "rul", "will_fail_within_horizon"])
